@@ -135,3 +135,12 @@ def time_of_day_micros(ts: str | Column) -> Column:
         (secs % 60).cast("int"),
         (day % F.lit(1_000_000)).cast("int"),
     )
+
+
+# Characters String.trim removes: every code point up to and including space.
+_JAVA_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+$"
+
+
+def java_trim(c: str | Column) -> Column:
+    """Strip leading and trailing control characters and spaces (code points <= 0x20)."""
+    return F.regexp_replace(col_of(c), _JAVA_TRIM, "")
