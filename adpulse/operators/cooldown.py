@@ -28,16 +28,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import sys
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The fold runs in Python workers; shipping this module's code with the task
+# means executors need only numpy and pyarrow, not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _USER = "__user"
 _BUCKET = "__bucket"
 _BURST = "__burst"
-_HELPERS = (_USER, _BUCKET, _BURST, "__prev_max", "__rn", "__start", "__local", "__inherited")
 
 
 def _order_cols(order: Sequence[str]) -> list[Column]:
