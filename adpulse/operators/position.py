@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpulse.operators.joins import bounded_broadcast
 from adpulse.session import checkpoint_root
 
 # Rows in one partition fit in the low 33 bits of monotonically_increasing_id.
@@ -42,7 +41,8 @@ def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "po
         "__part",
         (F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))).alias("__offset"),
     ).fillna({"__offset": 0})
-    positioned = sorted_rows.join(bounded_broadcast(offsets), "__part")
+    # One row per partition of the sort: bounded by the partition count.
+    positioned = sorted_rows.join(F.broadcast(offsets), "__part")
     return positioned.select(
         (F.col("__offset") + F.col("__index") + F.lit(1)).cast("long").alias(name),
         *[F.col(c) for c in df.columns],

@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.operators.joins import bounded_broadcast, null_safe_anti_join
+from adpulse.operators.joins import null_safe_anti_join
 from adpulse.session import local_dir, scratch_path
 
 
@@ -80,8 +80,8 @@ def upsert_partitions(
         merged = updates
     else:
         # The touched partitions: one row per partition value, bounded by the
-        # number of partitions the update writes.
-        touched = bounded_broadcast(updates.select(*partition_cols).distinct())
+        # number of partitions the update writes, so broadcasting is safe.
+        touched = F.broadcast(updates.select(*partition_cols).distinct())
         cond = reduce(lambda a, b: a & b, [existing[c] == touched[c] for c in partition_cols])
         affected = existing.join(touched, cond, "left_semi")
         merged = merge_by_key(affected, updates.select(*existing.columns), keys)

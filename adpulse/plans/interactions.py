@@ -279,7 +279,8 @@ def click_cooldown(spark: SparkSession, base: str, gap: int = COOLDOWN_SECONDS)
 
 def bot_traffic_share(spark: SparkSession, base: str) -> DataFrame:
     """Per widget: interactions (one per kinesisId), those from bots, and the bot share."""
-    rows = _interactions(spark, base).select("kinesisId", "widgetId", "remoteAddr").dropDuplicates(["kinesisId"])
+    # Replays are identical rows, so a distinct over these columns keeps one per kinesisId.
+    rows = _interactions(spark, base).select("kinesisId", "widgetId", "remoteAddr").distinct()
     flagged = flag_bots(rows, bot_addresses(load(spark, base, "crawler_ips")))
     out = flagged.groupBy("widgetId").agg(
         F.count(F.lit(1)).alias("interactions"), F.count_if(F.col("is_bot")).alias("bot_interactions")

@@ -27,8 +27,13 @@ def _views(spark: SparkSession, base: str) -> DataFrame:
 
 
 def distinct_documents(views: DataFrame) -> DataFrame:
-    """One row per document ``_id``; stored copies of a document are identical."""
-    return views.dropDuplicates(["_id"])
+    """One row per document ``_id``.
+
+    Stored copies of a document are identical rows, so a hash ``distinct``
+    over the selected columns (which must include ``_id``) keeps one copy and
+    combines copies map-side before the shuffle.
+    """
+    return views.distinct()
 
 
 # ---------------------------------------------------------------- filters
@@ -76,19 +81,26 @@ def group_sum(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def unique_viewers_hourly(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users per widget and hour, with exact view counts.
+def viewer_sketches(views: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per widget and hour: an HLL sketch of the users and the exact view count.
 
-    HyperLogLog++ sketches merge map-side, so the aggregation carries one
-    sketch per group through the shuffle whatever the group's size.
+    Sketches (Apache DataSketches HLL, about 0.8% error at ``lg_k`` 14) stay
+    small for small groups, merge map-side, and can be stored and merged
+    again later (``hll_union_agg``) for days or weeks without rereading views.
     """
-    views = distinct_documents(_views(spark, base).where(F.col("delayed") == 0).select("_id", "widgetId", "time", "uid"))
     return views.groupBy("widgetId", hour_bucket("time").alias("hour")).agg(
-        F.approx_count_distinct("uid", rsd).alias("viewers"),
+        F.hll_sketch_agg("uid", lg_k).alias("users"),
         F.count(F.lit(1)).alias("views"),
     )
 
 
+def unique_viewers_hourly(spark: SparkSession, base: str, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct users per widget and hour, with exact view counts."""
+    views = distinct_documents(_views(spark, base).where(F.col("delayed") == 0).select("_id", "widgetId", "time", "uid"))
+    sketches = viewer_sketches(views, lg_k)
+    return sketches.select("widgetId", "hour", F.hll_sketch_estimate("users").alias("viewers"), "views")
+
+
 def top_widgets_by_views(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The ``k`` widget ids with most on-time views; ties by id in binary order."""
     views = distinct_documents(
