@@ -6,19 +6,20 @@ plain ``lag`` is wrong: for times 0, 600, 1200 the answer is 0 and 1200.  It is
 computed in three distributed steps that never gather a user's clicks in one
 place:
 
-1. **Burst starts.**  A click more than ``gap`` after the previous click of
-   the same user is always kept, and it cuts the user's clicks into
-   independent bursts.  Whether a click starts a burst depends only on its
-   own time bucket (``floor(time / gap)``) and the previous bucket, so it is
-   found with a window over ``(user, bucket)`` plus the previous bucket's
-   latest time.  A hot user is spread over as many tasks as it has buckets.
-2. **Burst ids.**  Each click takes the time of the latest burst start at or
-   before it: a running maximum inside its bucket, or else the latest start
-   of an earlier bucket, from a small per-bucket table.
-3. **Fold.**  Rows are partitioned by ``(user, burst)`` and sorted; an
+1. **Buckets.**  Clicks fall into buckets ``floor(time / gap)``.  Two clicks of
+   one bucket are less than ``gap`` apart, so only a bucket's first click can
+   follow a pause of more than ``gap`` and start a *burst*; such a click is
+   always kept.  One aggregation gives each (user, bucket) its first and last
+   time, combined map-side however hot the user is.
+2. **Bursts.**  On that small table, a window over each user's buckets marks
+   the buckets that start a burst (first time more than ``gap`` after the
+   previous bucket's last time) and carries the start time forward as the
+   burst id.  Rows get their burst id by joining on (user, bucket).
+3. **Fold.**  Rows are partitioned by (user, burst) and sorted; an
    Arrow-batched pass walks each burst, jumping with a binary search from
-   one kept click to the first click more than ``gap`` later.  Only a few
-   scalars carry over between batches, so memory does not grow with a burst.
+   one kept click to the first click more than ``gap`` later.  Only the group
+   key and the last kept time carry over between batches, so memory does not
+   grow with a burst, and a hot user's bursts spread over many tasks.
 
 Clicks with NULL time sort first: only the user's first one is kept, and
 the user's first timed click is always kept.
@@ -131,43 +132,19 @@ def cooldown(
     timed = df.where(F.col(time_col).isNotNull()).withColumn(_USER, user_key)
     timed = timed.withColumn(_BUCKET, F.floor(F.col(time_col) / F.lit(gap)).cast("long"))
 
-    # Step 1: latest time of the previous bucket, then a window per (user, bucket).
-    prev_max = (
-        timed.groupBy(_USER, _BUCKET)
-        .agg(F.max(time_col).alias("__prev_max"))
-        .select(_USER, (F.col(_BUCKET) + 1).alias(_BUCKET), "__prev_max")
+    # Steps 1 and 2: one row per (user, bucket), then a window over each user's buckets.
+    buckets = timed.groupBy(_USER, _BUCKET).agg(F.min(time_col).alias("__first"), F.max(time_col).alias("__last"))
+    by_user = Window.partitionBy(_USER).orderBy(_BUCKET)
+    prev_last = F.lag("__last").over(by_user)
+    starts = buckets.withColumn(
+        "__start", F.when(prev_last.isNull() | ((F.col("__first") - prev_last) > F.lit(gap)), F.col("__first"))
     )
-    in_bucket = Window.partitionBy(_USER, _BUCKET).orderBy(*order)
-    marked = (
-        timed.join(prev_max, [_USER, _BUCKET], "left")
-        .withColumn("__rn", F.row_number().over(in_bucket))
-        .withColumn(
-            "__start",
-            (F.col("__rn") == 1)
-            & (F.col("__prev_max").isNull() | ((F.col(time_col) - F.col("__prev_max")) > F.lit(gap))),
-        )
-        .withColumn(
-            "__local",
-            F.max(F.when(F.col("__start"), F.col(time_col))).over(
-                in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            ),
-        )
-    )
-
-    # Step 2: latest burst start of earlier buckets, from one row per (user, bucket).
-    per_bucket = marked.groupBy(_USER, _BUCKET).agg(
-        F.max(F.when(F.col("__start"), F.col(time_col))).alias("__last_start")
-    )
-    inherited = per_bucket.select(
+    bursts = starts.select(
         _USER,
         _BUCKET,
-        F.max("__last_start")
-        .over(Window.partitionBy(_USER).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1))
-        .alias("__inherited"),
-    )
-    with_burst = marked.join(inherited, [_USER, _BUCKET], "left").withColumn(
-        _BURST, F.coalesce(F.col("__local"), F.col("__inherited"))
+        F.max("__start").over(by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(_BURST),
     )
+    with_burst = timed.join(bursts, [_USER, _BUCKET])
 
     # Step 3: fold each burst in order.
     flat_user = [F.col(_USER)[c].alias(f"__u{i}") for i, c in enumerate(user)]

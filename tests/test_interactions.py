@@ -134,13 +134,17 @@ def test_singletons_drop_every_copy(spark):
     assert sorted(r[0] for r in out) == ["c", "d"]
 
 
-def test_bot_chain_and_null_address(spark):
-    # Made-up addresses for the test.
+@pytest.mark.parametrize("max_list", [ia.BOT_LIST_MAX, 0])
+def test_bot_chain_and_null_address(spark, max_list):
+    # Made-up addresses for the test; max_list 0 forces the join path.
     bots = spark.createDataFrame([("10.0.0.7",)], "ip string")
     rows = [("a", "w", "u", "10.0.0.7", 1), ("b", "w", "u", "1.2.3.4, 10.0.0.7", 2), ("c", "w", "u", None, 3),
-            ("d", "w", "u", "10.0.0.70", 4)]
-    out = ia.drop_bots(spark.createDataFrame(rows, SCHEMA), bots).select("kinesisId").collect()
+            ("d", "w", "u", "10.0.0.70", 4), ("e", "w", "u", "10.0.0.7", 5)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    out = ia.drop_bots(df, bots, max_list=max_list).select("kinesisId").collect()
     assert sorted(r[0] for r in out) == ["c", "d"]
+    flags = dict(ia.flag_bots(df, bots, max_list=max_list).select("kinesisId", "is_bot").collect())
+    assert flags == {"a": True, "b": True, "c": False, "d": False, "e": True}
 
 
 def test_valid_ip_examples(spark):
