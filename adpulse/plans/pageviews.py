@@ -218,8 +218,11 @@ def ingest_pageviews(
     staging = scratch_path(spark, "ingest")
     if existing is not None:
         # A document keeps its own time, so a copy already stored sits in the
-        # same hour partition; the anti-join reads only the touched hours.
-        filed = filed.join(existing.select("_id", "month", "hour"), ["_id", "month", "hour"], "left_anti")
+        # same hour partition.  Only the hours this batch touches are read
+        # (one row per hour, so the broadcast is bounded).
+        touched = F.broadcast(filed.select("month", "hour").distinct())
+        stored = existing.select("_id", "month", "hour").join(touched, ["month", "hour"], "left_semi")
+        filed = filed.join(stored, ["_id", "month", "hour"], "left_anti")
     filed.write.mode("overwrite").parquet(staging)
     spark.read.parquet(staging).write.mode("append").partitionBy("month", "hour").parquet(log_path)
     remove_own_folder(spark, staging)
