@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.columns import address_parts, is_valid_ip, trim_blanks
 from adpulse.operators.cooldown import cooldown
 from adpulse.operators.joins import bounded_broadcast
-from adpulse.session import checkpoint_root, work_path
+from adpulse.session import checkpoint_root, source_path
 from adpulse.sources.tables import INTERACTION_COLUMNS, load
 
 # The four cleaning days of November 2016: [2016-11-01, 2016-11-05) UTC.
@@ -226,7 +226,7 @@ def run_click_cleaning(
 
 def click_cleaning(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
     """Clean the four cleaning days and write the result; returns the cleaned rows."""
-    out_path = out_path or work_path(spark, "clean_interactions")
+    out_path = out_path or source_path(spark, base, "clean_interactions")
     cleaned, _ = run_click_cleaning(
         spark, _interactions(spark, base), load(spark, base, "crawler_ips"), out_path
     )
@@ -235,7 +235,7 @@ def click_cleaning(spark: SparkSession, base: str, out_path: str | None = None)
 
 def cleaning_funnel(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
     """Row counts after each of the seven cleaning stages."""
-    out_path = out_path or work_path(spark, "clean_interactions")
+    out_path = out_path or source_path(spark, base, "clean_interactions")
     _, funnel = run_click_cleaning(spark, _interactions(spark, base), load(spark, base, "crawler_ips"), out_path)
     return funnel
 

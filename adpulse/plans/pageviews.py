@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.columns import SECONDS_PER_HOUR, epoch_day, hour_bucket, is_valid_traffic
 from adpulse.operators.upsert import read_if_exists, remove_own_folder
 from adpulse.plans.impressions import local_time_to_epoch
-from adpulse.session import scratch_path, work_path
+from adpulse.session import scratch_path, source_path
 from adpulse.sources.tables import PAGE_VIEW_COLUMNS, load, table_path
 
 EXAMPLE_WIDGETS = ("bd_000_000000", "ad_000_000001")
@@ -194,8 +194,8 @@ def local_time_window_views(
 # ---------------------------------------------------------------- the hour-partitioned log
 
 
-def pageview_log_path(spark: SparkSession) -> str:
-    return work_path(spark, "pageview_log")
+def pageview_log_path(spark: SparkSession, base: str) -> str:
+    return source_path(spark, base, "pageview_log")
 
 
 def ingest_pageviews(
@@ -232,7 +232,7 @@ def ingest_pageviews(
 
 def pageview_hour_ingest(spark: SparkSession, base: str, log_path: str | None = None) -> DataFrame:
     """Ingest the raw page views into the hour-partitioned log; return the stored rows."""
-    log_path = log_path or pageview_log_path(spark)
+    log_path = log_path or pageview_log_path(spark, base)
     stored, _ = ingest_pageviews(spark, _views(spark, base), log_path, log_path + "_quarantine")
     return stored.select(*PAGE_VIEW_COLUMNS, "month", "hour")
 
@@ -252,7 +252,7 @@ def hour_range(log: DataFrame, start: int, end: int) -> DataFrame:
 
 def hour_range_scan(spark: SparkSession, base: str, start: int, end: int, log_path: str | None = None) -> DataFrame:
     """Read ``[start, end)`` from the hour-partitioned log, filling the log first if absent."""
-    log_path = log_path or pageview_log_path(spark)
+    log_path = log_path or pageview_log_path(spark, base)
     log = read_if_exists(spark, log_path)
     if log is None:
         pageview_hour_ingest(spark, base, log_path)
@@ -276,7 +276,7 @@ def export_collection(spark: SparkSession, df: DataFrame, path: str, fmt: str =
 
 def pageview_export(spark: SparkSession, base: str, path: str | None = None, fmt: str = "json") -> DataFrame:
     """Export the whole page-view collection and return it read back."""
-    path = path or work_path(spark, f"pageview_export_{fmt}")
+    path = path or source_path(spark, base, f"pageview_export_{fmt}")
     return export_collection(spark, _views(spark, base), path, fmt)
 
 

@@ -63,6 +63,21 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), APP_SUBDIR, *parts])
 
 
+def source_tag(base: str) -> str:
+    """A folder name tied to a source folder.
+
+    Default output folders of jobs that read ``base`` live under this name, so
+    two sources never share a report table, a log or a stream checkpoint.
+    """
+    name = base.rstrip("/").rsplit("/", 1)[-1]
+    return f"{name}-{uuid.uuid5(uuid.NAMESPACE_URL, base.rstrip('/')).hex[:10]}"
+
+
+def source_path(spark: SparkSession, base: str, *parts: str) -> str:
+    """Default output path of a job reading the tables under ``base``."""
+    return work_path(spark, source_tag(base), *parts)
+
+
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique path under the shared folder for one run's staging data."""
     return work_path(spark, "staging", *parts, uuid.uuid4().hex)
