@@ -85,7 +85,9 @@ def upsert_partitions(
         cond = reduce(lambda a, b: a & b, [existing[c] == touched[c] for c in partition_cols])
         affected = existing.join(touched, cond, "left_semi")
         merged = merge_by_key(affected, updates.select(*existing.columns), keys)
-    merged.write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
+    # Rebalancing by the partition columns gives each partition few files;
+    # adaptive execution splits a hot partition and merges small ones.
+    merged.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
     (
         spark.read.parquet(staging)
         .write.mode("overwrite")

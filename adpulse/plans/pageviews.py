@@ -224,7 +224,8 @@ def ingest_pageviews(
         stored = existing.select("_id", "month", "hour").join(touched, ["month", "hour"], "left_semi")
         filed = filed.join(stored, ["_id", "month", "hour"], "left_anti")
     filed.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("append").partitionBy("month", "hour").parquet(log_path)
+    staged = spark.read.parquet(staging).hint("rebalance", "month", "hour")
+    staged.write.mode("append").partitionBy("month", "hour").parquet(log_path)
     remove_own_folder(spark, staging)
     raw.where(F.col("time").isNull()).write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(log_path), spark.read.parquet(quarantine_path)
