@@ -20,7 +20,7 @@ from adpulse.functions.columns import address_parts, is_valid_ip, trim_blanks
 from adpulse.operators.cooldown import cooldown
 from adpulse.operators.joins import bounded_broadcast
 from adpulse.session import checkpoint_root, source_path
-from adpulse.sources.tables import INTERACTION_COLUMNS, load
+from adpulse.sources.tables import INTERACTION_COLUMNS, INTERACTION_SCHEMA, load
 
 # The four cleaning days of November 2016: [2016-11-01, 2016-11-05) UTC.
 CLEANING_START = 1477958400
@@ -374,8 +374,6 @@ INVALID_ID = "-1"
 def placeholders(ids: DataFrame) -> DataFrame:
     """Minimal interaction records for the ids of ``ids`` (column ``kinesisId``),
     plus one invalid record with id '-1'."""
-    from adpulse.sources.tables import INTERACTION_SCHEMA
-
     invalid = ids.sparkSession.range(1).select(F.lit(INVALID_ID).alias("kinesisId"))
     all_ids = ids.select("kinesisId").unionByName(invalid)
     cols = []

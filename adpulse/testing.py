@@ -47,10 +47,6 @@ def normalise(value: Any, digits: int = 6) -> Any:
     return value
 
 
-def normalise_maps(value: Any, digits: int = 6) -> Any:
-    return normalise(value, digits)
-
-
 def frame_rows(df: DataFrame, digits: int = 6) -> list[tuple]:
     """Collected rows of ``df`` as normalised tuples (maps as sorted pairs)."""
     out = []
@@ -77,20 +73,14 @@ def tuple_rows(rows: Iterable[Iterable[Any]], digits: int = 6) -> list[tuple]:
     return out
 
 
-def _other_value(v: Any, digits: int, top: bool = True) -> Any:
+def _other_value(v: Any, digits: int) -> Any:
     if isinstance(v, dict):
-        if set(v.keys()) == {"key", "value"}:
-            return normalise(v, digits)
-        return tuple(_other_value(x, digits, False) for x in v.values())
+        return tuple(_other_value(x, digits) for x in v.values())
     if isinstance(v, (list, tuple)):
-        return tuple(_other_value(x, digits, False) for x in v)
+        return tuple(_other_value(x, digits) for x in v)
     return normalise(v, digits)
 
 
-def _sort_key(row: tuple) -> str:
-    return repr(row)
-
-
 def same_multiset(left: list[tuple], right: list[tuple]) -> tuple[bool, str]:
     """Compare two row lists as multisets; returns (equal, short diff)."""
     lc, rc = Counter(left), Counter(right)
