@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adpulse.functions.columns import SECONDS_PER_HOUR, epoch_day, hour_bucket, is_valid_traffic
+from adpulse.functions.columns import SECONDS_PER_HOUR, epoch_day, hour_bucket, is_valid_traffic, utc_day_string
 from adpulse.operators.upsert import read_if_exists, remove_own_folder
 from adpulse.plans.impressions import local_time_to_epoch
 from adpulse.session import scratch_path, source_path
@@ -94,6 +94,24 @@ def viewer_sketches(views: DataFrame, lg_k: int = 14) -> DataFrame:
     )
 
 
+def daily_viewers_from_sketches(sketches: DataFrame) -> DataFrame:
+    """Merge hourly viewer sketches into UTC days: distinct users and views per widget and day.
+
+    Works on the small table of hourly sketches, so a month of days costs a
+    pass over sketches, not over views.
+    """
+    by_day = sketches.groupBy("widgetId", utc_day_string("hour").alias("day")).agg(
+        F.hll_union_agg("users").alias("users"), F.sum("views").alias("views")
+    )
+    return by_day.select("widgetId", "day", F.hll_sketch_estimate("users").alias("viewers"), "views")
+
+
+def daily_unique_viewers(spark: SparkSession, base: str, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct users per widget and UTC day from merged hourly sketches."""
+    views = distinct_documents(_views(spark, base).where(F.col("delayed") == 0).select("_id", "widgetId", "time", "uid"))
+    return daily_viewers_from_sketches(viewer_sketches(views, lg_k))
+
+
 def unique_viewers_hourly(spark: SparkSession, base: str, lg_k: int = 14) -> DataFrame:
     """Approximate distinct users per widget and hour, with exact view counts."""
     views = distinct_documents(_views(spark, base).where(F.col("delayed") == 0).select("_id", "widgetId", "time", "uid"))

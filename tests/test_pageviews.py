@@ -50,6 +50,20 @@ def test_unique_viewers_within_error(spark, sf001):
         assert abs(got_users - users) <= 0.05 * users + 1
 
 
+def test_daily_unique_viewers_within_error(spark, sf001):
+    est = {(r[0], r[1]): (r[2], r[3]) for r in pv.daily_unique_viewers(spark, sf001).collect()}
+    exact = duck_rows(
+        sf001,
+        "SELECT widgetId, strftime(make_timestamp(time * 1000000), '%Y-%m-%d'), count(DISTINCT uid),"
+        " count(DISTINCT _id) FROM page_views WHERE delayed = 0 GROUP BY ALL",
+    )
+    assert len(est) == len(exact)
+    for w, day, users, views in exact:
+        got_users, got_views = est[(w, day)]
+        assert got_views == views
+        assert abs(got_users - users) <= 0.05 * users + 1
+
+
 def test_observed_total_is_collected_in_the_same_run(spark, sf001):
     obs = Observation("views_total")
     out = pv.observed_total(spark, sf001, obs)
