@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.functions.columns import address_parts, is_valid_ip, trim_blanks
+from adpulse.functions.columns import address_parts, hour_bucket, is_valid_ip, trim_blanks
 from adpulse.operators.cooldown import cooldown
 from adpulse.operators.joins import bounded_broadcast
 from adpulse.session import checkpoint_root, source_path
@@ -240,6 +240,23 @@ def cleaning_funnel(spark: SparkSession, base: str, out_path: str | None = None)
     return funnel
 
 
+CLICK_REPORT_KEY = ["widgetId", "hour", "section", "os", "device", "browser"]
+
+
+def click_report(kept_clicks: DataFrame) -> DataFrame:
+    """Cleaned click-throughs per widget, hour, section and user agent."""
+    return kept_clicks.groupBy(
+        "widgetId", hour_bucket("time").alias("hour"), "section", "os", "device", "browser"
+    ).agg(F.count(F.lit(1)).alias("clicks"))
+
+
+def hourly_click_report(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly report of the click-throughs that survive cleaning, NULL a value of its own."""
+    interactions = _interactions(spark, base)
+    _, kept = clean_clicks(interactions, bot_addresses(load(spark, base, "crawler_ips")))
+    return click_report(kept)
+
+
 def click_cleaning_by_widget(spark: SparkSession, base: str) -> DataFrame:
     """Per widget: in-range click-throughs, those left after bots, and those kept."""
     interactions = _interactions(spark, base)
@@ -558,6 +575,11 @@ SELECT b.widgetId, b.clicks_before, b.clicks_after_bots, coalesce(k.clicks_after
 FROM b LEFT JOIN k ON b.widgetId IS NOT DISTINCT FROM k.widgetId
 """
 
+HOURLY_CLICK_REPORT_SQL = f"""
+WITH {_cleaning_ctes()}
+SELECT widgetId, time - time % 3600 AS hour, section, os, device, browser, count(*) AS clicks FROM kept GROUP BY ALL
+"""
+
 BOT_TRAFFIC_SHARE_SQL = f"""
 WITH d AS (SELECT DISTINCT kinesisId, widgetId, remoteAddr FROM interactions),
 bc AS ({_bot_chains_sql('d')})
