@@ -71,6 +71,10 @@ def test_inferred_json_table(spark, sf001):
     out = pf.parse_json_strings(spark, sf001)
     assert {"_id", "name", "address", "updated"} <= set(out.columns)
     assert out.count() == pf.read_profile_json(spark, sf001).count()
+    lines = spark.read.parquet(f"{sf001}/profile_docs.parquet")
+    sampled = pf.infer_json_table(lines, sample_fraction=0.5)
+    assert sampled.count() == out.count()
+    assert "_id" in sampled.columns
 
 
 def test_member_hand_cases(spark):
