@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adpulse.operators.joins import null_safe_anti_join
 from adpulse.session import local_dir, scratch_path
@@ -26,9 +27,19 @@ class DuplicateKeyError(ValueError):
     """The update holds the same key more than once."""
 
 
-def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+def read_if_exists(
+    spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | str | None = None
+) -> DataFrame | None:
+    """The table at ``path``, or None if there is none yet.
+
+    With ``schema`` the table is read under it, which also fixes the types of
+    folder partition columns (otherwise inferred from the folder names).
+    """
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
     try:
-        return spark.read.format(fmt).load(path)
+        return reader.load(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
@@ -75,7 +86,7 @@ def upsert_partitions(
     if check_unique:
         assert_unique_keys(updates, keys)
     staging = scratch_path(spark, "upsert")
-    existing = read_if_exists(spark, path)
+    existing = read_if_exists(spark, path, schema=updates.schema)
     if existing is None:
         merged = updates
     else:

@@ -17,7 +17,7 @@ from adpulse.functions.columns import SECONDS_PER_HOUR, epoch_day, hour_bucket,
 from adpulse.operators.upsert import read_if_exists, remove_own_folder
 from adpulse.plans.impressions import local_time_to_epoch
 from adpulse.session import scratch_path, source_path
-from adpulse.sources.tables import PAGE_VIEW_COLUMNS, load, table_path
+from adpulse.sources.tables import LOG_SCHEMA, PAGE_VIEW_COLUMNS, PAGE_VIEW_SCHEMA, load, table_path
 
 EXAMPLE_WIDGETS = ("bd_000_000000", "ad_000_000001")
 
@@ -212,6 +212,11 @@ def local_time_window_views(
 # ---------------------------------------------------------------- the hour-partitioned log
 
 
+def read_log(spark: SparkSession, log_path: str) -> DataFrame | None:
+    """The hour-partitioned log under its declared schema, or None if absent."""
+    return read_if_exists(spark, log_path, schema=LOG_SCHEMA)
+
+
 def pageview_log_path(spark: SparkSession, base: str) -> str:
     return source_path(spark, base, "pageview_log")
 
@@ -232,7 +237,7 @@ def ingest_pageviews(
         F.date_format(epoch_day(hour_bucket("time")), "yyyy-MM").alias("month"),
         hour_bucket("time").alias("hour"),
     )
-    existing = read_if_exists(spark, log_path)
+    existing = read_log(spark, log_path)
     staging = scratch_path(spark, "ingest")
     if existing is not None:
         # A document keeps its own time, so a copy already stored sits in the
@@ -246,7 +251,7 @@ def ingest_pageviews(
     staged.write.mode("append").partitionBy("month", "hour").parquet(log_path)
     remove_own_folder(spark, staging)
     raw.where(F.col("time").isNull()).write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(log_path), spark.read.parquet(quarantine_path)
+    return read_log(spark, log_path), spark.read.schema(PAGE_VIEW_SCHEMA).parquet(quarantine_path)
 
 
 def pageview_hour_ingest(spark: SparkSession, base: str, log_path: str | None = None) -> DataFrame:
@@ -272,10 +277,10 @@ def hour_range(log: DataFrame, start: int, end: int) -> DataFrame:
 def hour_range_scan(spark: SparkSession, base: str, start: int, end: int, log_path: str | None = None) -> DataFrame:
     """Read ``[start, end)`` from the hour-partitioned log, filling the log first if absent."""
     log_path = log_path or pageview_log_path(spark, base)
-    log = read_if_exists(spark, log_path)
+    log = read_log(spark, log_path)
     if log is None:
         pageview_hour_ingest(spark, base, log_path)
-        log = spark.read.parquet(log_path)
+        log = read_log(spark, log_path)
     return hour_range(log, start, end).select("_id", "widgetId", "time", "delayed", "section")
 
 

@@ -71,6 +71,11 @@ INTERACTION_SCHEMA = T.StructType(
 )
 
 INTERACTION_COLUMNS = [f.name for f in INTERACTION_SCHEMA.fields]
+
+# The hour-partitioned page-view log: the raw columns plus its folder partitions.
+LOG_SCHEMA = T.StructType(
+    [*PAGE_VIEW_SCHEMA.fields, T.StructField("month", T.StringType()), T.StructField("hour", T.LongType())]
+)
 PAGE_VIEW_COLUMNS = [f.name for f in PAGE_VIEW_SCHEMA.fields]
 
 CATALOG_SCHEMA = T.StructType(
