@@ -103,6 +103,32 @@ def _fold_bursts(gap: int, group_cols: Sequence[str], time_col: str):
     return run
 
 
+def with_bursts(
+    df: DataFrame, gap: int = 1000, user: Sequence[str] = ("remoteAddr", "uid"), time_col: str = "time"
+) -> DataFrame:
+    """Rows with non-null time, plus ``__user`` and ``__burst``: the start time
+    of the burst the row belongs to (a burst starts after a pause over ``gap``).
+
+    Computed from one row per (user, bucket of ``gap`` seconds), so no step
+    holds a user's rows together.
+    """
+    user_key = F.struct(*[F.col(c) for c in user])
+    timed = df.where(F.col(time_col).isNotNull()).withColumn(_USER, user_key)
+    timed = timed.withColumn(_BUCKET, F.floor(F.col(time_col) / F.lit(gap)).cast("long"))
+    buckets = timed.groupBy(_USER, _BUCKET).agg(F.min(time_col).alias("__first"), F.max(time_col).alias("__last"))
+    by_user = Window.partitionBy(_USER).orderBy(_BUCKET)
+    prev_last = F.lag("__last").over(by_user)
+    starts = buckets.withColumn(
+        "__start", F.when(prev_last.isNull() | ((F.col("__first") - prev_last) > F.lit(gap)), F.col("__first"))
+    )
+    bursts = starts.select(
+        _USER,
+        _BUCKET,
+        F.max("__start").over(by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(_BURST),
+    )
+    return timed.join(bursts, [_USER, _BUCKET])
+
+
 def cooldown(
     df: DataFrame,
     gap: int = 1000,
@@ -129,22 +155,7 @@ def cooldown(
         .select(*cols)
     )
 
-    timed = df.where(F.col(time_col).isNotNull()).withColumn(_USER, user_key)
-    timed = timed.withColumn(_BUCKET, F.floor(F.col(time_col) / F.lit(gap)).cast("long"))
-
-    # Steps 1 and 2: one row per (user, bucket), then a window over each user's buckets.
-    buckets = timed.groupBy(_USER, _BUCKET).agg(F.min(time_col).alias("__first"), F.max(time_col).alias("__last"))
-    by_user = Window.partitionBy(_USER).orderBy(_BUCKET)
-    prev_last = F.lag("__last").over(by_user)
-    starts = buckets.withColumn(
-        "__start", F.when(prev_last.isNull() | ((F.col("__first") - prev_last) > F.lit(gap)), F.col("__first"))
-    )
-    bursts = starts.select(
-        _USER,
-        _BUCKET,
-        F.max("__start").over(by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(_BURST),
-    )
-    with_burst = timed.join(bursts, [_USER, _BUCKET])
+    with_burst = with_bursts(df, gap, user, time_col)
 
     # Step 3: fold each burst in order.
     flat_user = [F.col(_USER)[c].alias(f"__u{i}") for i, c in enumerate(user)]
