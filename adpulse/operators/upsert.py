@@ -100,7 +100,8 @@ def upsert_partitions(
     # adaptive execution splits a hot partition and merges small ones.
     merged.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
     (
-        spark.read.parquet(staging)
+        spark.read.schema(merged.schema)
+        .parquet(staging)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
