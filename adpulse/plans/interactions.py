@@ -73,7 +73,7 @@ def bot_addresses(lines: DataFrame) -> DataFrame:
 # Largest crawler list applied as an in-row lookup.  Up to this size the list
 # travels with the query plan as a hash set and flagging a row needs no
 # shuffle; a longer list is matched with joins instead.
-BOT_LIST_MAX = 100_000
+BOT_LIST_MAX = 20_000
 
 
 def bot_lookup(bots: DataFrame, max_size: int = BOT_LIST_MAX) -> Column | None:
