@@ -6,6 +6,9 @@ whole-stage code generation and never call back into Python.
 
 from __future__ import annotations
 
+from datetime import datetime
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -144,3 +147,9 @@ _JAVA_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+$"
 def java_trim(c: str | Column) -> Column:
     """Strip leading and trailing control characters and spaces (code points <= 0x20)."""
     return F.regexp_replace(col_of(c), _JAVA_TRIM, "")
+
+
+def local_time_to_epoch(text: str, zone: str = "UTC") -> int:
+    """Epoch seconds of a 'yyyy-MM-dd HH:mm:ss' wall-clock time in ``zone``."""
+    wall = datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+    return int(wall.replace(tzinfo=ZoneInfo(zone)).timestamp())

@@ -13,9 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adpulse.functions.columns import SECONDS_PER_HOUR, epoch_day, hour_bucket, is_valid_traffic, utc_day_string
+from adpulse.functions.columns import (
+    SECONDS_PER_HOUR,
+    epoch_day,
+    hour_bucket,
+    is_valid_traffic,
+    local_time_to_epoch,
+    utc_day_string,
+)
 from adpulse.operators.upsert import read_if_exists, remove_own_folder
-from adpulse.plans.impressions import local_time_to_epoch
 from adpulse.session import scratch_path, source_path
 from adpulse.sources.tables import LOG_SCHEMA, PAGE_VIEW_COLUMNS, PAGE_VIEW_SCHEMA, load, table_path
 
@@ -261,6 +267,14 @@ def pageview_hour_ingest(spark: SparkSession, base: str, log_path: str | None =
     return stored.select(*PAGE_VIEW_COLUMNS, "month", "hour")
 
 
+def ensure_log(spark: SparkSession, base: str) -> str:
+    """The default hour-partitioned log of ``base``, filled from the raw views if absent."""
+    log_path = pageview_log_path(spark, base)
+    if read_log(spark, log_path) is None:
+        pageview_hour_ingest(spark, base, log_path)
+    return log_path
+
+
 def hour_range(log: DataFrame, start: int, end: int) -> DataFrame:
     """Rows of the log with ``start <= time < end``.
 
