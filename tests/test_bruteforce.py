@@ -50,6 +50,7 @@ def test_split_words_matches_java_split(spark, lines):
     assert got == [java_split_space(v) for v in lines]
 
 
+# Generated address-like strings, valid and invalid, made up for the test.
 octet = st.one_of(st.integers(0, 300).map(str), st.sampled_from(["01", "00", "007", "", "a", "2555"]))
 ipv4 = st.lists(octet, min_size=3, max_size=5).map(".".join)
 group = st.text(alphabet="0123456789abcdefABCDEF", min_size=0, max_size=5)

@@ -93,6 +93,7 @@ SCHEMA = "kinesisId string, widgetId string, uid string, remoteAddr string, time
 
 
 def test_cooldown_hand_cases(spark):
+    # Made-up clicks and addresses for the test.
     rows = [
         ("a", "w", "u", "1.1.1.1", 0),
         ("b", "w", "u", "1.1.1.1", 600),
@@ -109,6 +110,7 @@ def test_cooldown_hand_cases(spark):
 def test_cooldown_equals_sequential_loop(spark, batch):
     rng = random.Random(7)
     rows = []
+    # Made-up users and addresses for the test, one of them hot.
     users = [("10.0.0.1", "hot"), (None, "u1"), ("10.0.0.2", None), (None, None), ("10.0.0.3", "u3")]
     for i in range(1500):
         addr, uid = users[0] if rng.random() < 0.4 else rng.choice(users)
@@ -129,6 +131,7 @@ def test_cooldown_equals_sequential_loop(spark, batch):
 
 
 def test_singletons_drop_every_copy(spark):
+    # Made-up clicks for the test.
     rows = [("a", "w", "u", "x", 1), ("b", "w", "u", "x", 1), ("c", "w", None, "x", 1), ("d", "w", None, "x", 2)]
     df = spark.createDataFrame(rows, SCHEMA)
     out = ia.keep_singletons(df).select("kinesisId").collect()
@@ -151,6 +154,7 @@ def test_bot_chain_and_null_address(spark, max_list):
 def test_valid_ip_examples(spark):
     from adpulse.functions.columns import is_valid_ip
 
+    # Made-up address strings for the test, valid and invalid.
     vals = ["10.0.0.249", "10.0.0.256", "10.0.0.01", "::1", "0.0.0.0", "10.0.0.249\n",
             "fd00:929e:0ff1:5925:e10d:3d00:2033:42ae", "FD00:929E:0FF1:5925:E10D:3D00:2033:42AE"]
     df = spark.createDataFrame([(v,) for v in vals], "v string")

@@ -30,7 +30,7 @@ def test_source_tags_differ_per_folder():
 def test_bursts_split_a_hot_user_at_pauses(spark):
     rng = random.Random(3)
     rows, t = [], 0
-    # One hot user (a third of the rows) whose clicks pause now and then, plus others.
+    # Made-up clicks for the test: one hot user (a third of the rows) whose clicks pause now and then, plus others.
     for i in range(3000):
         t += rng.choice([10, 200, 900, 1000, 1001, 5000]) if i % 3 == 0 else 0
         user = ("10.0.0.1", "hot") if i % 3 == 0 else (f"10.0.1.{i % 7}", f"u{i % 11}")
