@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.functions.columns import address_parts, hour_bucket, is_valid_ip, trim_blanks
+from adpulse.functions.columns import address_parts, hour_bucket, is_valid_ip, trim_blanks, utc_day_string
 from adpulse.operators.cooldown import cooldown
 from adpulse.operators.joins import bounded_broadcast
 from adpulse.session import checkpoint_root, source_path
@@ -139,28 +139,31 @@ def keep_singletons(rows: DataFrame, keys: Sequence[str] = DUPLICATE_KEY) -> Dat
 # ---------------------------------------------------------------- cleaning
 
 
-def clean_clicks(
+def cleaning_stages(
     interactions: DataFrame,
     bots: DataFrame,
     start: int = CLEANING_START,
     end: int = CLEANING_END,
     gap: int = COOLDOWN_SECONDS,
     observations: dict[str, Observation] | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Clean the interactions of ``[start, end)``.
-
-    Returns (cleaned rows, kept click-throughs).  With ``observations`` the
-    stage counts are collected while the result is computed; see
-    ``funnel_rows``.
+) -> dict[str, DataFrame]:
+    """The stages of cleaning ``[start, end)`` as DataFrames.
+
+    Keys: ``in_range`` (all in-range rows), ``human`` (click-throughs from no
+    listed address), ``single`` (those whose duplicate key occurs once),
+    ``kept`` (those the cooldown keeps) and ``non_clicks``.  With
+    ``observations`` the stage counts are collected while the stages are
+    computed; see ``funnel_rows``.
     """
     obs = observations or {}
     checkpoint_root(interactions.sparkSession)
     in_range = interactions.where(in_time_range(start, end)).select(*INTERACTION_COLUMNS)
     clicks = in_range.where(is_click_through())
     human = drop_bots(clicks, bots)
+    observed_human = human
     if "human" in obs:
-        human = human.observe(obs["human"], F.count(F.lit(1)).alias("clickthrough_after_bots"))
-    single = keep_singletons(human)
+        observed_human = human.observe(obs["human"], F.count(F.lit(1)).alias("clickthrough_after_bots"))
+    single = keep_singletons(observed_human)
     if "single" in obs:
         single = single.observe(obs["single"], F.count(F.lit(1)).alias("deduplicate_1"))
     # The de-duplicated clicks feed several branches of the cooldown; a
@@ -171,15 +174,56 @@ def clean_clicks(
     if "kept" in obs:
         kept = kept.observe(obs["kept"], F.count(F.lit(1)).alias("deduplicate_2"))
     # The range counts ride on the non-click branch, which reads every in-range row once.
+    observed_range = in_range
     if "range" in obs:
-        in_range = in_range.observe(
+        observed_range = in_range.observe(
             obs["range"],
             F.count(F.lit(1)).alias("interaction_before"),
             F.count_if(is_click_through()).alias("clickthrough_before"),
             F.count_if(is_non_click()).alias("non_clicks"),
         )
-    non_clicks = in_range.where(is_non_click())
-    return kept.unionByName(non_clicks), kept
+    non_clicks = observed_range.where(is_non_click())
+    return {"in_range": in_range, "human": human, "single": single, "kept": kept, "non_clicks": non_clicks}
+
+
+def clean_clicks(
+    interactions: DataFrame,
+    bots: DataFrame,
+    start: int = CLEANING_START,
+    end: int = CLEANING_END,
+    gap: int = COOLDOWN_SECONDS,
+    observations: dict[str, Observation] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Clean the interactions of ``[start, end)``: (cleaned rows, kept click-throughs)."""
+    stages = cleaning_stages(interactions, bots, start, end, gap, observations)
+    return stages["kept"].unionByName(stages["non_clicks"]), stages["kept"]
+
+
+def funnel_by_day(stages: dict[str, DataFrame]) -> DataFrame:
+    """The seven stage counts per UTC day of the interaction time.
+
+    One small aggregation per stage (one row per day each), joined on the day
+    and unpivoted to ``(day, stage, rows)``.
+    """
+    day = utc_day_string("time").alias("day")
+    base = stages["in_range"].groupBy(day).agg(
+        F.count(F.lit(1)).alias("interaction_before"),
+        F.count_if(is_click_through()).alias("clickthrough_before"),
+        F.count_if(is_non_click()).alias("__non_clicks"),
+    )
+    for key, stage in (("human", "clickthrough_after_bots"), ("single", "deduplicate_1"), ("kept", "deduplicate_2")):
+        counts = stages[key].groupBy(day).agg(F.count(F.lit(1)).alias(stage))
+        base = base.join(counts, "day", "left").fillna({stage: 0})
+    wide = base.withColumn("joined", F.col("deduplicate_2")).withColumn(
+        "interaction_after", F.col("deduplicate_2") + F.col("__non_clicks")
+    )
+    return wide.unpivot("day", FUNNEL_STAGES, "stage", "rows")
+
+
+def cleaning_funnel_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Cleaning stage counts per UTC day of the four cleaning days."""
+    stages = cleaning_stages(_interactions(spark, base), bot_addresses(load(spark, base, "crawler_ips")))
+    return funnel_by_day(stages)
 
 
 def new_funnel_observations() -> dict[str, Observation]:
@@ -554,6 +598,27 @@ WITH {_cleaning_ctes()}
 SELECT * FROM kept UNION ALL SELECT * FROM r WHERE {_NON_CLICK_SQL}
 """
 
+CLEANING_FUNNEL_BY_DAY_SQL = f"""
+WITH {_cleaning_ctes()},
+days AS (SELECT DISTINCT strftime(make_timestamp(time * 1000000), '%Y-%m-%d') AS day FROM r),
+c AS (
+  SELECT 'interaction_before' AS stage, strftime(make_timestamp(time * 1000000), '%Y-%m-%d') AS day FROM r
+  UNION ALL SELECT 'clickthrough_before', strftime(make_timestamp(time * 1000000), '%Y-%m-%d') FROM clicks
+  UNION ALL SELECT 'clickthrough_after_bots', strftime(make_timestamp(time * 1000000), '%Y-%m-%d') FROM human
+  UNION ALL SELECT 'deduplicate_1', strftime(make_timestamp(time * 1000000), '%Y-%m-%d') FROM single
+  UNION ALL SELECT 'deduplicate_2', strftime(make_timestamp(time * 1000000), '%Y-%m-%d') FROM kept
+  UNION ALL SELECT 'joined', strftime(make_timestamp(time * 1000000), '%Y-%m-%d') FROM kept
+  UNION ALL SELECT 'interaction_after', strftime(make_timestamp(time * 1000000), '%Y-%m-%d') FROM kept
+  UNION ALL SELECT 'interaction_after', strftime(make_timestamp(time * 1000000), '%Y-%m-%d') FROM r
+            WHERE trigger IS NOT NULL AND trigger <> 'click'
+),
+stages AS (SELECT unnest(['interaction_before', 'clickthrough_before', 'clickthrough_after_bots', 'deduplicate_1',
+                          'deduplicate_2', 'joined', 'interaction_after']) AS stage)
+SELECT d.day, s.stage, count(c.stage) AS rows
+FROM days d CROSS JOIN stages s LEFT JOIN c ON c.day = d.day AND c.stage = s.stage
+GROUP BY ALL
+"""
+
 CLEANING_FUNNEL_SQL = f"""
 WITH {_cleaning_ctes()}
 SELECT 'interaction_before' AS stage, (SELECT count(*) FROM r) AS rows

@@ -25,6 +25,7 @@ CASES = [
     (ia.click_cooldown, ia.CLICK_COOLDOWN_SQL),
     (ia.click_cleaning_by_widget, ia.CLICK_CLEANING_BY_WIDGET_SQL),
     (ia.hourly_click_report, ia.HOURLY_CLICK_REPORT_SQL),
+    (ia.cleaning_funnel_by_day, ia.CLEANING_FUNNEL_BY_DAY_SQL),
     (ia.bot_traffic_share, ia.BOT_TRAFFIC_SHARE_SQL),
     (ia.interaction_time_window, ia.INTERACTION_TIME_WINDOW_SQL),
     (ia.clickthrough_flag_filter, ia.CLICKTHROUGH_FLAG_FILTER_SQL),
