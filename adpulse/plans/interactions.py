@@ -375,6 +375,22 @@ def bot_traffic_share(spark: SparkSession, base: str) -> DataFrame:
     return out.withColumn("bot_share", F.col("bot_interactions") / F.col("interactions"))
 
 
+def forwarded_bot_share(spark: SparkSession, base: str) -> DataFrame:
+    """Interactions per forwarding-chain length and the share from listed crawlers.
+
+    ``hops`` is the number of comma-separated addresses in ``remoteAddr``
+    (NULL when the address is missing); a row counts as bot traffic when any
+    hop is a listed address.  One row per kinesisId (replays once).
+    """
+    rows = _interactions(spark, base).select("kinesisId", "remoteAddr").distinct()
+    flagged = flag_bots(rows, bot_addresses(load(spark, base, "crawler_ips")))
+    hops = F.size(F.split(F.col("remoteAddr"), ",", -1))
+    out = flagged.groupBy(F.when(F.col("remoteAddr").isNotNull(), hops).alias("hops")).agg(
+        F.count(F.lit(1)).alias("interactions"), F.count_if(F.col("is_bot")).alias("bot_interactions")
+    )
+    return out.withColumn("bot_share", F.col("bot_interactions") / F.col("interactions"))
+
+
 def interaction_time_window(
     spark: SparkSession, base: str, start: int = CLEANING_START, end: int = CLEANING_END
 ) -> DataFrame:
@@ -654,6 +670,16 @@ SELECT widgetId, count(*) AS interactions,
 FROM d GROUP BY widgetId
 """
 
+FORWARDED_BOT_SHARE_SQL = f"""
+WITH d AS (SELECT DISTINCT kinesisId, remoteAddr FROM interactions),
+bc AS ({_bot_chains_sql('d')})
+SELECT CASE WHEN remoteAddr IS NOT NULL THEN len(string_split(remoteAddr, ',')) END::INTEGER AS hops,
+       count(*) AS interactions,
+       count(*) FILTER (WHERE remoteAddr IN (SELECT remoteAddr FROM bc)) AS bot_interactions,
+       (count(*) FILTER (WHERE remoteAddr IN (SELECT remoteAddr FROM bc)))::DOUBLE / count(*) AS bot_share
+FROM d GROUP BY 1
+"""
+
 INTERACTION_TIME_WINDOW_SQL = f"""
 SELECT * FROM interactions WHERE time >= {CLEANING_START} AND time < {CLEANING_END}
 """

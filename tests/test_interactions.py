@@ -27,6 +27,7 @@ CASES = [
     (ia.hourly_click_report, ia.HOURLY_CLICK_REPORT_SQL),
     (ia.cleaning_funnel_by_day, ia.CLEANING_FUNNEL_BY_DAY_SQL),
     (ia.bot_traffic_share, ia.BOT_TRAFFIC_SHARE_SQL),
+    (ia.forwarded_bot_share, ia.FORWARDED_BOT_SHARE_SQL),
     (ia.interaction_time_window, ia.INTERACTION_TIME_WINDOW_SQL),
     (ia.clickthrough_flag_filter, ia.CLICKTHROUGH_FLAG_FILTER_SQL),
     (ia.widget_in_list, ia.WIDGET_IN_LIST_SQL),
