@@ -118,6 +118,42 @@ def daily_unique_viewers(spark: SparkSession, base: str, lg_k: int = 14) -> Data
     return daily_viewers_from_sketches(viewer_sketches(views, lg_k))
 
 
+def write_viewer_sketches(spark: SparkSession, views: DataFrame, path: str, lg_k: int = 14) -> DataFrame:
+    """Store hourly viewer sketches in a table partitioned by UTC ``day``.
+
+    Days present in ``views`` are replaced as whole partitions (dynamic
+    overwrite), other days stay; rerunning for the same views rewrites the
+    same sketches.  Returns the stored table.
+    """
+    sketches = viewer_sketches(distinct_documents(views), lg_k).withColumn("day", utc_day_string("hour"))
+    (
+        sketches.hint("rebalance", "day")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(path)
+    )
+    return spark.read.schema(sketches.schema).parquet(path)
+
+
+def unique_viewers_between(sketches: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Distinct users per widget over the days ``first_day..last_day`` from stored sketches.
+
+    Reads only the partitions of those days and merges their sketches.
+    """
+    days = sketches.where((F.col("day") >= first_day) & (F.col("day") <= last_day))
+    merged = days.groupBy("widgetId").agg(F.hll_union_agg("users").alias("users"), F.sum("views").alias("views"))
+    return merged.select("widgetId", F.hll_sketch_estimate("users").alias("viewers"), "views")
+
+
+def viewer_sketch_table(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Store the hourly viewer sketches of on-time views; return each hour's estimate."""
+    path = path or source_path(spark, base, "viewer_sketches")
+    views = _views(spark, base).where(F.col("delayed") == 0).select("_id", "widgetId", "time", "uid")
+    stored = write_viewer_sketches(spark, views, path)
+    return stored.select("widgetId", "day", "hour", F.hll_sketch_estimate("users").alias("viewers"), "views")
+
+
 def unique_viewers_hourly(spark: SparkSession, base: str, lg_k: int = 14) -> DataFrame:
     """Approximate distinct users per widget and hour, with exact view counts."""
     views = distinct_documents(_views(spark, base).where(F.col("delayed") == 0).select("_id", "widgetId", "time", "uid"))

@@ -64,6 +64,26 @@ def test_daily_unique_viewers_within_error(spark, sf001):
         assert abs(got_users - users) <= 0.05 * users + 1
 
 
+def test_viewer_sketch_table_merges_over_days(spark, sf001, tmp_path):
+    path = str(tmp_path / "sketches")
+    n = pv.viewer_sketch_table(spark, sf001, path).count()
+    assert n == pv.unique_viewers_hourly(spark, sf001).count()
+    # A rerun replaces the same days with the same sketches.
+    assert pv.viewer_sketch_table(spark, sf001, path).count() == n
+    stored = spark.read.parquet(path)
+    days = sorted(r[0] for r in stored.select("day").distinct().collect())
+    span = {r[0]: (r[1], r[2]) for r in pv.unique_viewers_between(stored, days[0], days[-1]).collect()}
+    exact = duck_rows(
+        sf001,
+        "SELECT widgetId, count(DISTINCT uid), count(DISTINCT _id) FROM page_views WHERE delayed = 0 GROUP BY ALL",
+    )
+    assert len(span) == len(exact)
+    for w, users, views in exact:
+        got_users, got_views = span[w]
+        assert got_views == views
+        assert abs(got_users - users) <= 0.05 * users + 1
+
+
 def test_observed_total_is_collected_in_the_same_run(spark, sf001):
     obs = Observation("views_total")
     out = pv.observed_total(spark, sf001, obs)
