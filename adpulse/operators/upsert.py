@@ -2,10 +2,10 @@
 
 Parquet has no MERGE, so an upsert reads only the partitions the new rows
 touch, replaces rows whose full key matches (NULL equal to NULL), keeps the
-others, writes the merged partitions to a staging folder and then swaps them
-in with a dynamic partition overwrite.  Partitions the update does not touch
-are never read or rewritten, and running the same update twice leaves the
-table unchanged.  The swap assumes a single writer per table.
+others, and swaps the merged partitions in with a dynamic partition
+overwrite.  Partitions the update does not touch are never read or
+rewritten, and running the same update twice leaves the table unchanged.  The
+swap assumes a single writer per table.
 """
 
 from __future__ import annotations
@@ -69,6 +69,16 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def _write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], dynamic: bool = False) -> None:
+    """Write ``df`` partitioned by ``partition_cols``, clustered so each
+    partition gets few files (adaptive execution splits a hot partition and
+    merges small ones)."""
+    writer = df.hint("rebalance", *partition_cols).write.mode("overwrite")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_cols).parquet(path)
+
+
 def upsert_partitions(
     spark: SparkSession,
     updates: DataFrame,
@@ -81,33 +91,31 @@ def upsert_partitions(
 
     ``keys`` is the full row key (it should include the partition columns);
     ``partition_cols`` are the folder partition columns.  Only partitions that
-    occur in ``updates`` are read and rewritten.
+    occur in ``updates`` are read and rewritten.  The updates are computed
+    once: written straight to a new table, or otherwise staged and merged
+    with the touched partitions.
     """
     if check_unique:
         assert_unique_keys(updates, keys)
-    staging = scratch_path(spark, "upsert")
     existing = read_if_exists(spark, path, schema=updates.schema)
     if existing is None:
-        merged = updates
-    else:
-        # The touched partitions: one row per partition value, bounded by the
-        # number of partitions the update writes, so broadcasting is safe.
-        touched = F.broadcast(updates.select(*partition_cols).distinct())
-        cond = reduce(lambda a, b: a & b, [existing[c] == touched[c] for c in partition_cols])
-        affected = existing.join(touched, cond, "left_semi")
-        merged = merge_by_key(affected, updates.select(*existing.columns), keys)
-    # Rebalancing by the partition columns gives each partition few files;
-    # adaptive execution splits a hot partition and merges small ones.
-    merged.hint("rebalance", *partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
-    (
-        spark.read.schema(merged.schema)
-        .parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-    remove_own_folder(spark, staging)
+        _write_partitioned(updates, path, partition_cols, dynamic=True)
+        return
+    staged_updates = scratch_path(spark, "upsert_updates")
+    _write_partitioned(updates, staged_updates, partition_cols)
+    upd = spark.read.schema(updates.schema).parquet(staged_updates)
+    # The touched partitions: one row per partition value, bounded by the
+    # number of partitions the update writes, so broadcasting is safe.
+    touched = F.broadcast(upd.select(*partition_cols).distinct())
+    cond = reduce(lambda a, b: a & b, [existing[c] == touched[c] for c in partition_cols])
+    affected = existing.join(touched, cond, "left_semi")
+    merged = merge_by_key(affected, upd.select(*existing.columns), keys)
+    # A dynamic partition overwrite writes into its own staging folder and
+    # swaps the touched partitions only when the job commits, so the merge can
+    # read the old files of those partitions while it writes (a retried task
+    # reads the same old files).
+    _write_partitioned(merged, path, partition_cols, dynamic=True)
+    remove_own_folder(spark, staged_updates)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
