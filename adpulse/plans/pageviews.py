@@ -21,8 +21,8 @@ from adpulse.functions.columns import (
     local_time_to_epoch,
     utc_day_string,
 )
-from adpulse.operators.upsert import read_if_exists, remove_own_folder
-from adpulse.session import scratch_path, source_path
+from adpulse.operators.upsert import read_if_exists
+from adpulse.session import source_path
 from adpulse.sources.tables import LOG_SCHEMA, PAGE_VIEW_COLUMNS, PAGE_VIEW_SCHEMA, load, table_path
 
 EXAMPLE_WIDGETS = ("bd_000_000000", "ad_000_000001")
@@ -280,18 +280,15 @@ def ingest_pageviews(
         hour_bucket("time").alias("hour"),
     )
     existing = read_log(spark, log_path)
-    staging = scratch_path(spark, "ingest")
     if existing is not None:
         # A document keeps its own time, so a copy already stored sits in the
         # same hour partition.  Only the hours this batch touches are read
-        # (one row per hour, so the broadcast is bounded).
+        # (one row per hour, so the broadcast is bounded).  Appending while
+        # reading is safe: new files become visible only when the job commits.
         touched = F.broadcast(filed.select("month", "hour").distinct())
         stored = existing.select("_id", "month", "hour").join(touched, ["month", "hour"], "left_semi")
         filed = filed.join(stored, ["_id", "month", "hour"], "left_anti")
-    filed.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging).hint("rebalance", "month", "hour")
-    staged.write.mode("append").partitionBy("month", "hour").parquet(log_path)
-    remove_own_folder(spark, staging)
+    filed.hint("rebalance", "month", "hour").write.mode("append").partitionBy("month", "hour").parquet(log_path)
     raw.where(F.col("time").isNull()).write.mode("overwrite").parquet(quarantine_path)
     return read_log(spark, log_path), spark.read.schema(PAGE_VIEW_SCHEMA).parquet(quarantine_path)
 
