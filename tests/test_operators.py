@@ -54,3 +54,24 @@ def test_bursts_split_a_hot_user_at_pauses(spark):
     hot_bursts = {got[r[0]] for r in rows if r[2] == "hot"}
     assert len(hot_bursts) > 100
     assert df.where(F.col("uid") == "hot").count() == 1000
+
+
+def test_jobs_stay_in_the_jvm(spark, sf001):
+    from adpulse.plans import impressions, interactions, pageviews, posts, text
+
+    jobs = [
+        impressions.impression_report,
+        impressions.publisher_daily_views,
+        pageviews.unique_viewers_hourly,
+        interactions.drop_bot_clicks,
+        interactions.keep_singleton_clicks,
+        interactions.interaction_counts,
+        text.word_count_to_text,
+        posts.clean_post_text_job,
+        posts.hashed_term_counts,
+    ]
+    for job in jobs:
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "PythonUDF" not in plan, job.__name__
+    cooldown_plan = interactions.click_cooldown(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in cooldown_plan and "BatchEvalPython" not in cooldown_plan
