@@ -95,8 +95,9 @@ def test_teenagers_forms_agree(spark, sf001):
     assert ok, diff
 
 
-def test_boosted_trees_quality(spark, sf001):
-    base = sf001.replace("sf0.01", "sf0.1")
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_boosted_trees_quality(spark, sf001, folder):
+    base = sf001.replace("sf0.01", folder)
     out = sv.boosted_trees_libsvm(spark, base)
     n = out.count()
     assert n == spark.read.parquet(f"{base}/svm_lines.parquet").where("source = 'test'").count()
