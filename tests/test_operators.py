@@ -75,3 +75,15 @@ def test_jobs_stay_in_the_jvm(spark, sf001):
         assert "EvalPython" not in plan and "PythonUDF" not in plan, job.__name__
     cooldown_plan = interactions.click_cooldown(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "MapInArrow" in cooldown_plan and "BatchEvalPython" not in cooldown_plan
+
+
+def test_command_line_runner_writes_a_job_result(spark, sf001, tmp_path):
+    from adpulse.__main__ import main
+
+    out = str(tmp_path / "out")
+    main(["plans.pageviews.local_time_window_views", sf001, "--out", out, "--format", "json",
+          "--param", "start=2016-04-29 08:00:00", "--param", "end=2016-05-01 20:00:00", "--param", "zone=Asia/Singapore"])
+    written = spark.read.json(out)
+    assert set(written.columns) == {"window_start", "window_end", "hour", "views"}
+    assert written.count() > 0
+    assert written.select("window_start").distinct().first()[0] == 1461888000
