@@ -118,3 +118,17 @@ def test_export_round_trip(spark, odd, tmp_path, fmt):
     back = pv.pageview_export(spark, odd, path, fmt)
     ok, diff = same_multiset(frame_rows(back), frame_rows(src))
     assert ok, diff
+
+
+def test_hour_bucket_and_partition_names_hand_cases(spark, tmp_path):
+    from adpulse.functions.columns import hour_bucket
+    from adpulse.sources.tables import PAGE_VIEW_SCHEMA
+
+    df = spark.createDataFrame([(1460163599,), (-1,), (-3601,), (None,)], "t bigint")
+    assert [r[0] for r in df.select(hour_bucket("t")).collect()] == [1460160000, 0, -3600, None]
+    # A made-up page view at 2016-04-09 01:00 UTC, stored as a one-row table folder.
+    base = str(tmp_path / "tables")
+    row = [("id1", "w", None, None, None, 1460163599, None, None, 0, None, None, None, None)]
+    spark.createDataFrame(row, PAGE_VIEW_SCHEMA).write.parquet(f"{base}/page_views.parquet")
+    names = pv.time_partition_names(spark, base).collect()
+    assert [tuple(r) for r in names] == [(1460160000, "analytics_04_2016", "pageview_09_1460160000", "brand_display_04_2016")]
