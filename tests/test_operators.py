@@ -87,3 +87,25 @@ def test_command_line_runner_writes_a_job_result(spark, sf001, tmp_path):
     assert set(written.columns) == {"window_start", "window_end", "hour", "views"}
     assert written.count() > 0
     assert written.select("window_start").distinct().first()[0] == 1461888000
+
+
+def test_upsert_matches_null_and_struct_keys(spark, tmp_path):
+    from adpulse.operators.upsert import upsert_partitions
+
+    schema = "hour bigint, w string, os struct<family:string>, n bigint"
+    path = str(tmp_path / "t")
+    first = [(1, "a", None, 1), (1, None, ("x",), 2), (1, "b", (None,), 3), (2, "a", None, 4)]
+    upsert_partitions(spark, spark.createDataFrame(first, schema), path, ["hour", "w", "os"], ["hour"])
+    # Same keys with new counts in hour 1, one new key; hour 2 is not touched.
+    second = [(1, "a", None, 10), (1, None, ("x",), 20), (1, "c", None, 30)]
+    upsert_partitions(spark, spark.createDataFrame(second, schema), path, ["hour", "w", "os"], ["hour"])
+    got = sorted(
+        ((r["hour"], r["w"], None if r["os"] is None else tuple(r["os"]), r["n"])
+         for r in spark.read.schema(schema).parquet(path).collect()),
+        key=repr,
+    )
+    want = sorted(
+        [(1, "a", None, 10), (1, None, ("x",), 20), (1, "b", (None,), 3), (1, "c", None, 30), (2, "a", None, 4)],
+        key=repr,
+    )
+    assert got == want
