@@ -40,10 +40,12 @@ def derive_column(customer: DataFrame) -> DataFrame:
 
 
 def filter_equal(customer: DataFrame, segment: str = "BUILDING") -> DataFrame:
+    """Customers of exactly this market segment (NULL never matches)."""
     return customer.where(F.col("c_mktsegment") == segment)
 
 
 def filter_compare(customer: DataFrame, op: str = "<", value: int = 5) -> DataFrame:
+    """Customers whose nation key compares with ``value`` by ``op`` (<, >, <=, >=)."""
     c = F.col("c_nationkey")
     conds = {"<": c < value, ">": c > value, "<=": c <= value, ">=": c >= value}
     return customer.where(conds[op])
@@ -55,6 +57,7 @@ def filter_not_equal(customer: DataFrame, segment: str = "BUILDING") -> DataFram
 
 
 def filter_between(customer: DataFrame, low: int = 1, high: int = 4) -> DataFrame:
+    """Customers with ``low <= c_custkey <= high``."""
     return customer.where(F.col("c_custkey").between(low, high))
 
 
@@ -66,10 +69,12 @@ def filter_like(part: DataFrame, pattern: str = "%an%") -> DataFrame:
 
 
 def filter_in(supplier: DataFrame, values: Sequence[int] = (3, 7, 24)) -> DataFrame:
+    """Suppliers whose nation key is in ``values``."""
     return supplier.where(F.col("s_nationkey").isin(list(values)))
 
 
 def filter_and_or(customer: DataFrame) -> DataFrame:
+    """Building-segment customers with balance over 1000, or any customer of nation 7."""
     cond = ((F.col("c_mktsegment") == "BUILDING") & (F.col("c_acctbal") > 1000)) | (F.col("c_nationkey") == 7)
     return customer.where(cond)
 
@@ -130,10 +135,12 @@ def union_all(customer: DataFrame, supplier: DataFrame) -> DataFrame:
 
 
 def union_distinct(customer: DataFrame, supplier: DataFrame) -> DataFrame:
+    """Distinct nation keys of customers and suppliers; NULL appears once."""
     return union_all(customer, supplier).distinct()
 
 
 def distinct_rows(customer: DataFrame) -> DataFrame:
+    """Distinct market segments; NULL is one value."""
     return customer.select("c_mktsegment").distinct()
 
 
