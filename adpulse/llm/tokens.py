@@ -39,8 +39,45 @@ def read_tokenizer(path: str | None = None) -> str:
         return f.read()
 
 
-class TextEncoder:
-    """Encodes Arrow arrays of texts; special tokens' strings are ordinary text."""
+class WordwiseEncoder:
+    """Encodes Arrow arrays of texts from the ids of their distinct words.
+
+    Subclasses say how to encode a list of texts, and whether a cut before a space
+    that ends a word leaves the ids as they are.
+    """
+
+    by_word = True
+
+    def _plain(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after the other, and how many each has."""
+        raise NotImplementedError
+
+    def _after_space(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of distinct words as they follow a space, and where each word's begin and how many they are."""
+        ids, sizes = self._plain([" " + w for w in words.to_pylist()])
+        return ids, np.cumsum(sizes) - sizes, sizes
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after the other (uint32), and where each text's ids start, with the total."""
+        if not self.by_word or not len(texts):
+            ids, sizes = self._plain(texts.to_pylist())
+            return ids, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        whole = pc.match_substring_regex(texts, SPACE_RUN)
+        lists = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        starts, flat = list_starts(lists), lists.flatten()
+        head_ids, head_sizes = self._plain(pc.if_else(whole, texts, flat.take(pa.array(starts[:-1]))).to_pylist())
+        after = np.ones(len(flat), dtype=bool)
+        after[starts[:-1]] = False
+        coded = flat.filter(pa.array(after)).dictionary_encode()
+        ids, word_begins, word_sizes = self._after_space(coded.dictionary)
+        which = coded.indices.to_numpy(zero_copy_only=False)
+        begins, sizes = np.empty(len(flat), dtype=np.int64), np.empty(len(flat), dtype=np.int64)
+        begins[starts[:-1]], sizes[starts[:-1]] = len(ids) + np.cumsum(head_sizes) - head_sizes, head_sizes
+        begins[after], sizes[after] = word_begins[which], word_sizes[which]
+        return np.concatenate([ids, head_ids])[spread(begins, sizes)], np.concatenate([[0], np.cumsum(sizes)])[starts]
+
+class TextEncoder(WordwiseEncoder):
+    """Encodes with the ``tokenizers`` library; special tokens' strings are ordinary text."""
 
     def __init__(self, tokenizer: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -63,7 +100,6 @@ class TextEncoder:
         self.opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
 
     def _plain(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts one after the other, and how many each has."""
         ids, sizes = [np.zeros(0, dtype=np.uint32)], []
         for first in range(0, len(texts), TEXTS_A_CALL):
             for one in self.library.encode_batch_fast(texts[first : first + TEXTS_A_CALL], add_special_tokens=False):
@@ -72,7 +108,6 @@ class TextEncoder:
         return np.concatenate(ids), np.array(sizes, dtype=np.int64)
 
     def _after_space(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of distinct words as they follow a space, and where each word's begin and how many they are."""
         plain = pc.match_substring_regex(words, NO_SPACE_AT_END).to_numpy(zero_copy_only=False)
         joined, apart = words.filter(pa.array(plain)).to_pylist(), words.filter(pa.array(~plain)).to_pylist()
         ids, _ = self._plain([" " + " ".join(joined[i : i + WORDS_A_TEXT]) for i in range(0, len(joined), WORDS_A_TEXT)])
@@ -83,25 +118,6 @@ class TextEncoder:
         begins[~plain], sizes[~plain] = len(ids) + np.cumsum(more_sizes) - more_sizes, more_sizes
         return np.concatenate([ids, more]), begins, sizes
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts one after the other (uint32), and where each text's ids start, with the total."""
-        if not self.by_word or not len(texts):
-            ids, sizes = self._plain(texts.to_pylist())
-            return ids, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-        whole = pc.match_substring_regex(texts, SPACE_RUN)
-        lists = pc.split_pattern(pc.if_else(whole, "", texts), " ")
-        starts, flat = list_starts(lists), lists.flatten()
-        head_ids, head_sizes = self._plain(pc.if_else(whole, texts, flat.take(pa.array(starts[:-1]))).to_pylist())
-        after = np.ones(len(flat), dtype=bool)
-        after[starts[:-1]] = False
-        coded = flat.filter(pa.array(after)).dictionary_encode()
-        ids, word_begins, word_sizes = self._after_space(coded.dictionary)
-        which = coded.indices.to_numpy(zero_copy_only=False)
-        begins, sizes = np.empty(len(flat), dtype=np.int64), np.empty(len(flat), dtype=np.int64)
-        begins[starts[:-1]], sizes[starts[:-1]] = len(ids) + np.cumsum(head_sizes) - head_sizes, head_sizes
-        begins[after], sizes[after] = word_begins[which], word_sizes[which]
-        return np.concatenate([ids, head_ids])[spread(begins, sizes)], np.concatenate([[0], np.cumsum(sizes)])[starts]
-
 
 @lru_cache(maxsize=2)
 def text_encoder(tokenizer: str) -> TextEncoder:
