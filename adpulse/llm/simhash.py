@@ -64,14 +64,22 @@ LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
 def fingerprints(docs: DataFrame, words: int = WORDS) -> DataFrame:
-    """Rows ``(doc_id, fp)``: the fingerprint of each text as a signed long. A null text is empty, and has fingerprint 0."""
+    """Rows ``(doc_id, row_key, fp)``: the fingerprint of each text as a signed long, and a hash of id and text.
+
+    A null text is empty, and has fingerprint 0.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             found = np.array([fingerprint(t, words) for t in part.column("text").to_pylist()], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found.view(np.int64))], names=["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("row_key"), pa.array(found.view(np.int64))], names=["doc_id", "row_key", "fp"])
+
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), row_key().alias("row_key"))
+    return rows.mapInArrow(read, "doc_id long, row_key long, fp long")
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(read, "doc_id long, fp long")
+
+def row_key() -> Column:
+    return F.xxhash64("doc_id", "text")
 
 
 def block_masks(blocks: int) -> list[int]:
@@ -117,6 +125,13 @@ def neighbour_links(prints: DataFrame, bits: int) -> DataFrame:
     return named.join(hubs, "value").where("u < fp").select("u", F.col("fp").alias("v")).distinct()
 
 
+def _classes(found: DataFrame, bits: int) -> DataFrame:
+    """Rows ``(class, component)`` for each different fingerprint; a class without a link is its own component."""
+    classes = found.select(F.col("fp").alias("class")).distinct()
+    parts = connected_components(close_links(classes.select(F.col("class").alias("fp")), bits))
+    return classes.join(parts, classes["class"] == parts["node"], "left").select("class", F.coalesce("component", "class").alias("component"))
+
+
 def near_duplicate_components(docs: DataFrame, words: int = WORDS, bits: int = BITS, path: str | None = None) -> DataFrame:
     """Rows ``(doc_id, fp, component_id)``: documents linked by close fingerprints share the smallest ``doc_id`` among them.
 
@@ -128,15 +143,27 @@ def near_duplicate_components(docs: DataFrame, words: int = WORDS, bits: int = B
     path = path or scratch_path(spark, "fingerprints")
     fingerprints(docs, words).write.parquet(path)
     found = spark.read.parquet(path)
-    classes = found.groupBy("fp").agg(F.min("doc_id").alias("least"))
-    parts = connected_components(close_links(classes.select("fp"), bits))
-    # A class without a link is its own component.
-    joined = classes.join(parts, classes["fp"] == parts["node"], "left").select("fp", "least", F.coalesce("component", "fp").alias("component"))
-    least = joined.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = joined.join(least, "component").select(F.col("fp").alias("class"), "component_id")
+    classes = _classes(found, bits)
+    # Ids are compared by class first, so a large group of copies is one row here.
+    least = found.groupBy(F.col("fp").alias("class")).agg(F.min("doc_id").alias("least")).join(classes, "class")
+    named = classes.join(least.groupBy("component").agg(F.min("least").alias("component_id")), "component")
     return found.join(named, found["fp"] == named["class"]).select("doc_id", "fp", "component_id")
 
 
+def keep_one_of_each(docs: DataFrame, words: int = WORDS, bits: int = BITS, path: str | None = None) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each component, the row with the smallest ``doc_id`` stays, with all its columns."""
+    spark = docs.sparkSession
+    path = path or scratch_path(spark, "fingerprints")
+    fingerprints(docs, words).write.parquet(path)
+    found = spark.read.parquet(path)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
+    of_class = found.groupBy(F.col("fp").alias("class")).agg(first)
+    kept = of_class.join(_classes(found, bits), "class").groupBy("component").agg(F.min("first").alias("first"))
+    keys = kept.select(F.col("first.row_key").alias("__kept")).distinct()
+    # Repeated rows share their key; the join has already brought them together.
+    return docs.withColumn("__key", row_key()).join(keys, F.col("__key") == F.col("__kept"), "left_semi").dropDuplicates(["__key"]).drop("__key")
+
+
 def hex_digits(fp: Column) -> Column:
     return F.lpad(F.lower(F.hex(fp)), 16, "0")
 
