@@ -42,7 +42,9 @@ PATTERNS = {
     "number": r"(?<![\w.-])(?:\d{3}-\d{2}-\d{4}|\d(?:[ -]?\d){12,18})(?![\w-])",
     "name": rf"\b(?:(?:{TITLES})\.?\h{NAME}(?:\h{NAME})?|(?:{GIVEN})\h{NAME})",
 }
-FOUND = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: What a hit of each kind can begin with, tested first: most places in a text fail here at once.
+BEGINS = {"account": r"[A-Z]", "address": r"\d", "phone": r"[\d+(]", "number": r"\d", "name": r"\p{Lu}"}
+FOUND = "|".join(f"(?={BEGINS[k]})(?:{p})" if k in BEGINS else f"(?:{p})" for k, p in PATTERNS.items())
 #: Letters and digits that may stand for each other. Vowels stay vowels, so names can be spoken.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèùâêîôûäëïöü", "çñß", "аеиоуыэюя", "бвгджзклмнпрстфхцчш", "αεηιουω", "βγδζθκλμνξπρστφχψ", "άέήίόύώ")
 ATTEMPTS = 8
