@@ -80,7 +80,7 @@ def split_words(c: str | Column) -> Column:
 
 def address_parts(c: str | Column) -> Column:
     """The trimmed comma-separated parts of a forwarding chain of addresses."""
-    return F.transform(F.split(col_of(c), ",", -1), lambda p: F.trim(p))
+    return F.transform(F.split(col_of(c), ",", -1), trim_blanks)
 
 
 def epoch_day(t: str | Column) -> Column:

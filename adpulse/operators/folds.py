@@ -59,26 +59,6 @@ def keyed_bucket_max_sum(
     return out
 
 
-def ordered_concat(df: DataFrame, bucket: str, position: str, value: str, zeros: Sequence[str]) -> DataFrame:
-    """For each zero string z: z + concat over buckets (ascending) of (z + values by position).
-
-    Each bucket is concatenated in its own group; the second level sees one
-    short string per bucket.
-    """
-    per_bucket = df.groupBy(bucket).agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct(F.col(position), F.col(value)))), lambda s: s[value]),
-            "",
-        ).alias("__s")
-    )
-    exprs = []
-    for z in zeros:
-        zl = F.lit(z)
-        pieces = F.array_sort(F.collect_list(F.struct(F.col(bucket), F.concat(zl, F.col("__s")).alias("s"))))
-        exprs.append(F.struct(zl.alias("z"), F.concat(zl, F.array_join(F.transform(pieces, lambda s: s["s"]), "")).alias("result")))
-    return per_bucket.agg(F.array(*exprs).alias("__r")).select(F.explode("__r").alias("__r")).select("__r.*")
-
-
 def bucket_sums(df: DataFrame, bucket: Column, value: str) -> DataFrame:
     """One sum per non-empty bucket (NULL when all its values are NULL)."""
     return df.groupBy(bucket.alias("bucket")).agg(F.sum(value).alias("total"))

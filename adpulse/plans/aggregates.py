@@ -27,11 +27,6 @@ def keyed_bucket_max_sum(
     return folds.keyed_bucket_max_sum(li, folds.bucket_of("l_orderkey", n), "l_returnflag", "l_linenumber", zeros)
 
 
-def ordered_concat(spark: SparkSession, base: str, zeros: tuple[str, ...] = ("", "x")) -> DataFrame:
-    """Nation names concatenated by region, then across regions."""
-    return folds.ordered_concat(load(spark, base, "nation"), "n_regionkey", "n_nationkey", "n_name", zeros)
-
-
 def bucket_sums(spark: SparkSession, base: str, n: int = 6) -> DataFrame:
     li = load(spark, base, "lineitem")
     return folds.bucket_sums(li, folds.bucket_of("l_orderkey", n), "l_linenumber")
@@ -63,12 +58,6 @@ SELECT z::INTEGER AS z, l_returnflag, sum(greatest(coalesce(mx, z), z))::BIGINT
 FROM z CROSS JOIN m GROUP BY ALL
 """
 
-ORDERED_CONCAT_SQL = """
-WITH s AS (SELECT n_regionkey, string_agg(n_name, '' ORDER BY n_nationkey) AS s FROM nation GROUP BY 1),
-z AS (SELECT unnest(['', 'x']) AS z)
-SELECT z, z || string_agg(z || s, '' ORDER BY n_regionkey) AS result FROM z CROSS JOIN s GROUP BY z
-"""
-
 BUCKET_SUMS_SQL = "SELECT l_orderkey % 6 AS bucket, sum(l_linenumber) AS total FROM lineitem GROUP BY 1"
 
 BUCKET_ARRAYS_SQL = "SELECT n_regionkey AS bucket, list(n_name ORDER BY n_nationkey) AS names FROM nation GROUP BY 1"

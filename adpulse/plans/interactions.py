@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.columns import address_parts, hour_bucket, is_valid_ip, trim_blanks, utc_day_string
 from adpulse.operators.cooldown import cooldown
-from adpulse.operators.joins import bounded_broadcast
 from adpulse.session import checkpoint_root, source_path
 from adpulse.sources.tables import INTERACTION_COLUMNS, INTERACTION_SCHEMA, load
 
@@ -70,26 +69,6 @@ def bot_addresses(lines: DataFrame) -> DataFrame:
     return lines.select(ip.alias("ip")).where((F.col("ip") != "") & is_valid_ip("ip")).distinct()
 
 
-# Largest crawler list applied as an in-row lookup.  Up to this size the list
-# travels with the query plan as a hash set and flagging a row needs no
-# shuffle; a longer list is matched with joins instead.
-BOT_LIST_MAX = 20_000
-
-
-def bot_lookup(bots: DataFrame, max_size: int = BOT_LIST_MAX) -> Column | None:
-    """A column telling whether a row's address chain holds a listed address.
-
-    Returns None when the list is longer than ``max_size``; NULL addresses
-    are no bots.
-    """
-    ips = [r[0] for r in bots.limit(max_size + 1).collect()]
-    if len(ips) > max_size:
-        return None
-    if not ips:
-        return F.lit(False)
-    return F.coalesce(F.exists(address_parts("remoteAddr"), lambda p: p.isin(ips)), F.lit(False))
-
-
 def bot_remote_addrs(rows: DataFrame, bots: DataFrame) -> DataFrame:
     """The distinct ``remoteAddr`` values of ``rows`` holding a listed address.
 
@@ -98,22 +77,16 @@ def bot_remote_addrs(rows: DataFrame, bots: DataFrame) -> DataFrame:
     """
     chains = rows.select("remoteAddr").where(F.col("remoteAddr").isNotNull()).distinct()
     parts = chains.select("remoteAddr", F.explode(address_parts("remoteAddr")).alias("ip"))
-    return parts.join(bounded_broadcast(bots), "ip", "left_semi").select("remoteAddr").distinct()
+    return parts.join(bots, "ip", "left_semi").select("remoteAddr").distinct()
 
 
-def drop_bots(rows: DataFrame, bots: DataFrame, max_list: int = BOT_LIST_MAX) -> DataFrame:
+def drop_bots(rows: DataFrame, bots: DataFrame) -> DataFrame:
     """Rows whose address chain holds no listed address; NULL is no bot."""
-    lookup = bot_lookup(bots, max_list)
-    if lookup is not None:
-        return rows.where(~lookup)
     return rows.join(bot_remote_addrs(rows, bots), "remoteAddr", "left_anti").select(*rows.columns)
 
 
-def flag_bots(rows: DataFrame, bots: DataFrame, name: str = "is_bot", max_list: int = BOT_LIST_MAX) -> DataFrame:
+def flag_bots(rows: DataFrame, bots: DataFrame, name: str = "is_bot") -> DataFrame:
     """Add a boolean column telling whether the row's address chain is listed."""
-    lookup = bot_lookup(bots, max_list)
-    if lookup is not None:
-        return rows.withColumn(name, lookup)
     flagged = bot_remote_addrs(rows, bots).withColumn(name, F.lit(True))
     joined = rows.join(flagged, "remoteAddr", "left")
     return joined.select(*rows.columns, F.coalesce(F.col(name), F.lit(False)).alias(name))
@@ -279,7 +252,7 @@ def click_cleaning(spark: SparkSession, base: str, out_path: str | None = None)
 
 def cleaning_funnel(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
     """Row counts after each of the seven cleaning stages."""
-    out_path = out_path or source_path(spark, base, "clean_interactions")
+    out_path = out_path or source_path(spark, base, "cleaning_funnel")
     _, funnel = run_click_cleaning(spark, _interactions(spark, base), load(spark, base, "crawler_ips"), out_path)
     return funnel
 
@@ -497,7 +470,7 @@ def definition_pairs(interactions: DataFrame, defs: DataFrame, allow: Sequence[s
         & (i["object"] == d["d_object"])
         & (i["response"] == d["d_response"])
     )
-    return i.join(bounded_broadcast(d), cond)
+    return i.join(d, cond)
 
 
 def count_definitions(pairs: DataFrame, extra_keys: Sequence[Column] = ()) -> DataFrame:

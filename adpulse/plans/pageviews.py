@@ -21,6 +21,7 @@ from adpulse.functions.columns import (
     local_time_to_epoch,
     utc_day_string,
 )
+from adpulse.operators.joins import null_safe_anti_join
 from adpulse.operators.upsert import read_if_exists
 from adpulse.session import source_path
 from adpulse.sources.tables import LOG_SCHEMA, PAGE_VIEW_COLUMNS, PAGE_VIEW_SCHEMA, load, table_path
@@ -187,12 +188,11 @@ def late_view_share(spark: SparkSession, base: str) -> DataFrame:
 def views_per_widget(views: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Rows per widget; with an ``Observation`` the grand total is collected too.
 
-    The total is gathered while the same job runs, from successful tasks only,
-    so it needs no second pass and a retried task is not counted twice.
+    The total is summed from the result's own rows while the same job runs, so it
+    needs no second pass, and work repeated before the shuffle is not counted twice.
     """
-    if observation is not None:
-        views = views.observe(observation, F.count(F.lit(1)).alias("total"))
-    return views.groupBy("widgetId").agg(F.count(F.lit(1)).alias("views"))
+    counts = views.groupBy("widgetId").agg(F.count(F.lit(1)).alias("views"))
+    return counts if observation is None else counts.observe(observation, F.coalesce(F.sum("views"), F.lit(0)).alias("total"))
 
 
 def observed_total(spark: SparkSession, base: str, observation: Observation | None = None) -> DataFrame:
@@ -289,7 +289,11 @@ def ingest_pageviews(
         stored = existing.select("_id", "month", "hour").join(touched, ["month", "hour"], "left_semi")
         filed = filed.join(stored, ["_id", "month", "hour"], "left_anti")
     filed.hint("rebalance", "month", "hour").write.mode("append").partitionBy("month", "hour").parquet(log_path)
-    raw.where(F.col("time").isNull()).write.mode("overwrite").parquet(quarantine_path)
+    untimed = raw.where(F.col("time").isNull())
+    held = read_if_exists(spark, quarantine_path, schema=PAGE_VIEW_SCHEMA)
+    if held is not None:
+        untimed = null_safe_anti_join(untimed, held, ["_id"])
+    untimed.write.mode("append").parquet(quarantine_path)
     return read_log(spark, log_path), spark.read.schema(PAGE_VIEW_SCHEMA).parquet(quarantine_path)
 
 
@@ -301,10 +305,9 @@ def pageview_hour_ingest(spark: SparkSession, base: str, log_path: str | None =
 
 
 def ensure_log(spark: SparkSession, base: str) -> str:
-    """The default hour-partitioned log of ``base``, filled from the raw views if absent."""
+    """The default hour-partitioned log of ``base``, with raw views that arrived since filed first."""
     log_path = pageview_log_path(spark, base)
-    if read_log(spark, log_path) is None:
-        pageview_hour_ingest(spark, base, log_path)
+    pageview_hour_ingest(spark, base, log_path)
     return log_path
 
 
@@ -322,13 +325,10 @@ def hour_range(log: DataFrame, start: int, end: int) -> DataFrame:
 
 
 def hour_range_scan(spark: SparkSession, base: str, start: int, end: int, log_path: str | None = None) -> DataFrame:
-    """Read ``[start, end)`` from the hour-partitioned log, filling the log first if absent."""
+    """Read ``[start, end)`` from the hour-partitioned log, filing new raw views first."""
     log_path = log_path or pageview_log_path(spark, base)
-    log = read_log(spark, log_path)
-    if log is None:
-        pageview_hour_ingest(spark, base, log_path)
-        log = read_log(spark, log_path)
-    return hour_range(log, start, end).select("_id", "widgetId", "time", "delayed", "section")
+    pageview_hour_ingest(spark, base, log_path)
+    return hour_range(read_log(spark, log_path), start, end).select("_id", "widgetId", "time", "delayed", "section")
 
 
 # ---------------------------------------------------------------- export

@@ -84,6 +84,11 @@ def filter_null(orders: DataFrame) -> DataFrame:
     return orders.select("o_orderkey", "o_orderpriority", F.col("o_orderpriority").isNull().alias("is_missing"))
 
 
+def rename_columns(customer: DataFrame) -> DataFrame:
+    """Customers under readable column names, one of them with a space."""
+    return customer.select(F.col("c_custkey").alias("id"), F.col("c_name").alias("full name"), F.col("c_acctbal").alias("balance"))
+
+
 # ---------------------------------------------------------------- joins
 
 
@@ -111,11 +116,6 @@ def join_full(customer: DataFrame, orders: DataFrame) -> DataFrame:
     return j.select("c_custkey", "o_orderkey", "o_custkey")
 
 
-def join_cross(region: DataFrame, nation: DataFrame) -> DataFrame:
-    """Every (region, nation) combination: the Cartesian product is the feature here."""
-    return region.crossJoin(nation).select("r_regionkey", "r_name", "n_nationkey", "n_name")
-
-
 def join_anti(customer: DataFrame, orders: DataFrame) -> DataFrame:
     """Customers with no order; a NULL order customer key excludes nobody."""
     return customer.join(orders, customer["c_custkey"] == orders["o_custkey"], "left_anti")
@@ -219,6 +219,10 @@ def filter_null_job(spark: SparkSession, base: str) -> DataFrame:
     return filter_null(_t(spark, base, "orders"))
 
 
+def rename_columns_job(spark: SparkSession, base: str) -> DataFrame:
+    return rename_columns(_t(spark, base, "customer"))
+
+
 def join_inner_job(spark: SparkSession, base: str) -> DataFrame:
     return join_inner(_t(spark, base, "orders"), _t(spark, base, "customer"))
 
@@ -227,10 +231,6 @@ def join_right_job(spark: SparkSession, base: str) -> DataFrame:
     return join_right(_t(spark, base, "supplier"), _t(spark, base, "nation"))
 
 
-def join_cross_job(spark: SparkSession, base: str) -> DataFrame:
-    return join_cross(_t(spark, base, "region"), _t(spark, base, "nation"))
-
-
 def union_all_job(spark: SparkSession, base: str) -> DataFrame:
     return union_all(_t(spark, base, "customer"), _t(spark, base, "supplier"))
 
@@ -284,7 +284,6 @@ JOIN_INNER_SQL = (
 JOIN_RIGHT_SQL = (
     "SELECT s_suppkey, n_nationkey, n_name FROM supplier RIGHT JOIN nation ON s_nationkey = n_nationkey"
 )
-JOIN_CROSS_SQL = "SELECT r_regionkey, r_name, n_nationkey, n_name FROM region CROSS JOIN nation"
 UNION_ALL_SQL = "SELECT c_nationkey AS nationkey FROM customer UNION ALL SELECT s_nationkey FROM supplier"
 UNION_DISTINCT_SQL = "SELECT c_nationkey AS nationkey FROM customer UNION SELECT s_nationkey FROM supplier"
 DISTINCT_ROWS_SQL = "SELECT DISTINCT c_mktsegment FROM customer"
@@ -296,3 +295,5 @@ TOP_K_SQL = (
     "SELECT CAST(row_number() OVER (ORDER BY c_acctbal DESC NULLS LAST, c_custkey ASC) AS INTEGER) AS rank,"
     " c_custkey, c_name, c_acctbal FROM customer ORDER BY c_acctbal DESC NULLS LAST, c_custkey ASC LIMIT 10"
 )
+
+RENAME_COLUMNS_SQL = "SELECT c_custkey AS id, c_name AS full_name, c_acctbal AS balance FROM customer"

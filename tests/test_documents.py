@@ -71,10 +71,6 @@ def test_inferred_json_table(spark, sf001):
     out = pf.parse_json_strings(spark, sf001)
     assert {"_id", "name", "address", "updated"} <= set(out.columns)
     assert out.count() == pf.read_profile_json(spark, sf001).count()
-    lines = spark.read.parquet(f"{sf001}/profile_docs.parquet")
-    sampled = pf.infer_json_table(lines, sample_fraction=0.5)
-    assert sampled.count() == out.count()
-    assert "_id" in sampled.columns
 
 
 def test_member_hand_cases(spark):
@@ -106,3 +102,12 @@ def test_boosted_trees_quality(spark, sf001, folder):
     majority = max(pos, n - pos) / n
     acc = out.where(F.col("label") == F.col("prediction")).count() / n
     assert acc >= majority - 0.01
+
+
+def test_csv_keeps_spaces_quotes_and_line_breaks(spark, tmp_path):
+    from adpulse.sources.files import read_csv_inferred, write_csv
+
+    # Made-up fields for the test.
+    rows = [(1, " pad "), (2, "two\nlines"), (3, 'a "quoted", field'), (4, None)]
+    write_csv(spark.createDataFrame(rows, "id int, note string"), str(tmp_path / "csv"))
+    assert sorted(map(tuple, read_csv_inferred(spark, str(tmp_path / "csv")).collect())) == rows

@@ -140,16 +140,15 @@ def test_singletons_drop_every_copy(spark):
     assert sorted(r[0] for r in out) == ["c", "d"]
 
 
-@pytest.mark.parametrize("max_list", [ia.BOT_LIST_MAX, 0])
-def test_bot_chain_and_null_address(spark, max_list):
-    # Made-up addresses for the test; max_list 0 forces the join path.
+def test_bot_chain_and_null_address(spark):
+    # Made-up addresses for the test, one of them after a tab.
     bots = spark.createDataFrame([("10.0.0.7",)], "ip string")
-    rows = [("a", "w", "u", "10.0.0.7", 1), ("b", "w", "u", "1.2.3.4, 10.0.0.7", 2), ("c", "w", "u", None, 3),
+    rows = [("a", "w", "u", "10.0.0.7", 1), ("b", "w", "u", "1.2.3.4,\t10.0.0.7", 2), ("c", "w", "u", None, 3),
             ("d", "w", "u", "10.0.0.70", 4), ("e", "w", "u", "10.0.0.7", 5)]
     df = spark.createDataFrame(rows, SCHEMA)
-    out = ia.drop_bots(df, bots, max_list=max_list).select("kinesisId").collect()
+    out = ia.drop_bots(df, bots).select("kinesisId").collect()
     assert sorted(r[0] for r in out) == ["c", "d"]
-    flags = dict(ia.flag_bots(df, bots, max_list=max_list).select("kinesisId", "is_bot").collect())
+    flags = dict(ia.flag_bots(df, bots).select("kinesisId", "is_bot").collect())
     assert flags == {"a": True, "b": True, "c": False, "d": False, "e": True}
 
 
@@ -174,3 +173,9 @@ def test_placeholders(spark, sf001):
     assert row["extras"]["clickthrough"] is False and row["extras"]["adunit"] == ""
     assert row["time"] is None and row["widgetId"] is None
     assert [f.name for f in out.schema.fields] == [f.name for f in spark.read.parquet(f"{sf001}/interactions.parquet").schema.fields]
+
+
+def test_one_cleaning_job_leaves_the_other_result_readable(spark, sf0001):
+    cleaned = ia.click_cleaning(spark, sf0001)
+    ia.cleaning_funnel(spark, sf0001).collect()
+    assert cleaned.count() > 0

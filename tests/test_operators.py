@@ -5,23 +5,9 @@ import random
 from pyspark.sql import functions as F
 
 from adpulse.operators.cooldown import with_bursts
-from adpulse.operators.joins import bounded_broadcast, input_bytes
 from adpulse.session import source_tag
 
 
-def test_broadcast_only_below_the_stored_size(spark, sf001):
-    catalog = spark.read.parquet(f"{sf001}/ad_widgets.parquet")
-    size = input_bytes(catalog)
-    assert size and size > 0
-    hinted = bounded_broadcast(catalog, max_bytes=size)
-    unhinted = bounded_broadcast(catalog, max_bytes=size - 1)
-    assert unhinted is catalog
-    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
-    # Rows built in memory have no stored size: never hinted.
-    local = spark.createDataFrame([(1,)], "a int")
-    assert input_bytes(local) is None and bounded_broadcast(local) is local
-
-
 def test_source_tags_differ_per_folder():
     assert source_tag("/data/a/sf0.01") != source_tag("/data/b/sf0.01")
     assert source_tag("/data/a/sf0.01/") == source_tag("/data/a/sf0.01")

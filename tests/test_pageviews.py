@@ -132,3 +132,15 @@ def test_hour_bucket_and_partition_names_hand_cases(spark, tmp_path):
     spark.createDataFrame(row, PAGE_VIEW_SCHEMA).write.parquet(f"{base}/page_views.parquet")
     names = pv.time_partition_names(spark, base).collect()
     assert [tuple(r) for r in names] == [(1460160000, "analytics_04_2016", "pageview_09_1460160000", "brand_display_04_2016")]
+
+
+def test_log_and_quarantine_take_views_that_arrive_later(spark, sf0001, tmp_path):
+    raw = spark.read.parquet(f"{sf0001}/page_views.parquet").where(F.col("_id").isNotNull()).dropDuplicates(["_id"])
+    early, late = raw.where(F.crc32("_id") % 2 == 0), raw.where(F.crc32("_id") % 2 == 1)
+    # Some times are removed for the test, to fill the quarantine.
+    untimed = F.when(F.crc32("_id") % 7 > 0, F.col("time"))
+    log, bad = str(tmp_path / "log"), str(tmp_path / "bad")
+    for part in (early, late, late):
+        stored, held = pv.ingest_pageviews(spark, part.withColumn("time", untimed), log, bad)
+    want = raw.select(untimed.isNull().alias("bad")).groupBy("bad").count().collect()
+    assert {r["bad"]: r["count"] for r in want} == {False: stored.count(), True: held.count()}

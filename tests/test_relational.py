@@ -24,7 +24,7 @@ CASES = [
     (rel.filter_null_job, rel.FILTER_NULL_SQL),
     (rel.join_inner_job, rel.JOIN_INNER_SQL),
     (rel.join_right_job, rel.JOIN_RIGHT_SQL),
-    (rel.join_cross_job, rel.JOIN_CROSS_SQL),
+    (rel.rename_columns_job, rel.RENAME_COLUMNS_SQL),
     (rel.union_all_job, rel.UNION_ALL_SQL),
     (rel.union_distinct_job, rel.UNION_DISTINCT_SQL),
     (rel.distinct_rows_job, rel.DISTINCT_ROWS_SQL),
@@ -96,13 +96,6 @@ def test_keyed_bucket_max_sum_hand_case(spark):
     assert got == {(0, "cat"): 17, (0, "mouse"): 6, (0, "dog"): 12, (100, "cat"): 200, (100, "mouse"): 200, (100, "dog"): 100}
 
 
-def test_ordered_concat_hand_case(spark):
-    rows = [(0, 0, "a"), (0, 1, "d"), (0, 2, "e"), (1, 0, "b"), (1, 1, "c"), (1, 2, "f")]
-    df = spark.createDataFrame(rows, "b int, p int, v string")
-    got = dict(folds.ordered_concat(df, "b", "p", "v", ["", "x"]).collect())
-    assert got == {"": "adebcf", "x": "xxadexbcf"}
-
-
 def test_bucket_sums_and_expand_hand_cases(spark):
     df = _buckets(spark, [[1, 2, 3], [4, 5, 6], [7, 8, 9]])
     assert sorted(r[1] for r in folds.bucket_sums(df, F.col("b"), "v").collect()) == [6, 15, 24]
@@ -119,7 +112,6 @@ AGG_CASES = [
     (ag.fold_sum, ag.FOLD_SUM_SQL),
     (ag.bucket_max_sum, ag.BUCKET_MAX_SUM_SQL),
     (ag.keyed_bucket_max_sum, ag.KEYED_BUCKET_MAX_SUM_SQL),
-    (ag.ordered_concat, ag.ORDERED_CONCAT_SQL),
     (ag.bucket_sums, ag.BUCKET_SUMS_SQL),
     (ag.bucket_arrays, ag.BUCKET_ARRAYS_SQL),
     (ag.expand_range, ag.EXPAND_RANGE_SQL),
