@@ -6,7 +6,9 @@ distinct ones, so that Python code sees each distinct word once per batch.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +17,31 @@ import pyarrow.compute as pc
 SLICE_BYTES = 16 << 20
 
 
+#: Parameters of glibc's ``mallopt``.
+TRIM_THRESHOLD, MMAP_THRESHOLD = -1, -3
+
+
+@lru_cache(maxsize=1)
+def keep_freed_memory() -> None:
+    """Lets this worker reuse the memory of its large arrays instead of returning it after each slice.
+
+    Otherwise the system hands out and clears the same pages again for every
+    slice, which can take a third of a task's time.  C libraries without the
+    setting are left as they are.
+    """
+    tune = getattr(ctypes.CDLL(None), "mallopt", None)
+    if tune is not None:
+        tune(MMAP_THRESHOLD, 1 << 30)
+        tune(TRIM_THRESHOLD, 512 << 20)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Batches cut so that each holds about ``size`` bytes of ``column`` (one row at least).
 
     Null texts become empty.  This bounds a task's memory by the longest text,
     however many rows Spark puts into one batch.
     """
+    keep_freed_memory()
     for batch in batches:
         at = batch.schema.get_field_index(column)
         batch = batch.set_column(at, column, pc.fill_null(batch.column(at), ""))

@@ -190,7 +190,7 @@ def test_secrets_match_plain_search(spark):
     texts = ['é PASSWORD = "hunter2hunter2" token:short', "AKIA" + "A1" * 8 + " AKIAX", "f" * 40 + " beef " + "0" * 31, "api-key api_key='abcd1234' ghp_" + "Z" * 36, None, "", "paſſword=abcdefghij"]
     got = {r.doc_id: [tuple(s) for s in r.spans] for r in secret_scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert got == {0: [(2, "assign", 28)], 1: [(0, "access", 20)], 2: [(0, "hex", 40)], 3: [(8, "assign", 25), (27, "github", 67)], 4: [], 5: [], 6: []}
-    assert secret_scan.trigram_query("(abc|xyz)+d?") == ("and", [("and", [("or", [("and", [b"abc"]), ("and", [b"xyz"])])])])
+    assert secret_scan.trigram_query("(abc|xyz)+d?") == ("and", [("and", [("and", [("or", [("and", [b"abc"]), ("and", [b"xyz"])])])])])
     assert secret_scan.holds_everywhere(secret_scan.trigram_query("[0-9a-f]+"))
 
 
