@@ -4,7 +4,7 @@ A byte-level tokenizer never joins characters across the space after a word, so
 the ids of a text are the ids of its words one after the other.  Arrow numbers
 the distinct words of a batch, the library encodes each of them once, and numpy
 lays their ids out in text order.  The result equals encoding every text on its
-own, in a third of the time.
+own, in a third of the time.  Words met before in the same worker keep their ids.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ NO_SPACE_AT_END = r"[^\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200
 WORDS_A_TEXT, TEXTS_A_CALL = 100, 200
 #: Bytes of text to encode together: rare words dominate the time, and repeat less in small batches.
 BATCH_BYTES = 16 << 20
+#: Bytes of distinct words that a worker remembers with their ids before it starts afresh.
+KNOWN_BYTES = 32 << 20
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -47,6 +49,9 @@ class WordwiseEncoder:
     """
 
     by_word = True
+    #: Words that followed a space, their ids, and where each word's begin and how many they are.
+    words = pa.array([], type=pa.string())
+    ids, begins, sizes = np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
 
     def _plain(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and how many each has."""
@@ -57,6 +62,23 @@ class WordwiseEncoder:
         ids, sizes = self._plain([" " + w for w in words.to_pylist()])
         return ids, np.cumsum(sizes) - sizes, sizes
 
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Places of distinct ``words`` among those remembered; encodes the new ones."""
+        places = pc.index_in(words, value_set=self.words)
+        new = words.filter(places.is_null())
+        if self.words.nbytes + new.nbytes > KNOWN_BYTES:
+            new, places, kept = words, pa.nulls(len(words), pa.int32()), 0
+        else:
+            kept = len(self.words)
+        ids, begins, sizes = self._after_space(new)
+        self.begins = np.concatenate([self.begins[:kept], begins + (len(self.ids) if kept else 0)])
+        self.sizes = np.concatenate([self.sizes[:kept], sizes])
+        self.ids = np.concatenate([self.ids, ids]) if kept else ids
+        self.words = pa.concat_arrays([self.words[:kept], new])
+        found = places.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        found[found < 0] = np.arange(kept, kept + len(new))
+        return found
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other (uint32), and where each text's ids start, with the total."""
         if not self.by_word or not len(texts):
@@ -69,12 +91,12 @@ class WordwiseEncoder:
         after = np.ones(len(flat), dtype=bool)
         after[starts[:-1]] = False
         coded = flat.filter(pa.array(after)).dictionary_encode()
-        ids, word_begins, word_sizes = self._after_space(coded.dictionary)
-        which = coded.indices.to_numpy(zero_copy_only=False)
+        which = self._learn(coded.dictionary)[coded.indices.to_numpy(zero_copy_only=False)]
         begins, sizes = np.empty(len(flat), dtype=np.int64), np.empty(len(flat), dtype=np.int64)
-        begins[starts[:-1]], sizes[starts[:-1]] = len(ids) + np.cumsum(head_sizes) - head_sizes, head_sizes
-        begins[after], sizes[after] = word_begins[which], word_sizes[which]
-        return np.concatenate([ids, head_ids])[spread(begins, sizes)], np.concatenate([[0], np.cumsum(sizes)])[starts]
+        begins[starts[:-1]], sizes[starts[:-1]] = len(self.ids) + np.cumsum(head_sizes) - head_sizes, head_sizes
+        begins[after], sizes[after] = self.begins[which], self.sizes[which]
+        return np.concatenate([self.ids, head_ids])[spread(begins, sizes)], np.concatenate([[0], np.cumsum(sizes)])[starts]
+
 
 class TextEncoder(WordwiseEncoder):
     """Encodes with the ``tokenizers`` library; special tokens' strings are ordinary text."""

@@ -48,6 +48,17 @@ def test_texts_encode_as_the_library_does(library):
     assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [plain_ids(library, t) for t in texts]
 
 
+@pytest.mark.parametrize("known_bytes", [0, 300, 1 << 20])
+def test_remembered_words_keep_their_ids(library, monkeypatch, known_bytes):
+    monkeypatch.setattr(tokens, "KNOWN_BYTES", known_bytes)
+    encoder = tokens.TextEncoder(tokens.read_tokenizer())
+    for n in range(6):
+        texts = [f"the word{n} and word{n + 1}, twice word{n}\n x{'y' * 40 * n}" for _ in range(3)] + ["", " the"]
+        ids, starts = encoder.encode(pa.array(texts))
+        expected = [x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
+        assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == expected
+
+
 def test_packed_sequences_hold_every_token_once(spark, docs, library):
     pieces = packing.pack_documents(docs, length=64).collect()
     found, filled = defaultdict(list), defaultdict(list)
