@@ -29,7 +29,7 @@ from adpulse.sources.tables import load
 #: Pieces that are encoded on their own, as byte-level vocabularies of this kind define them.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: What a worker remembers before it starts afresh: pairs of tokens, and pieces with their ids.
-PAIRS_KEPT, PIECES_KEPT = 1_000_000, 600_000
+PAIRS_KEPT, PIECES_KEPT = 1_000_000, 150_000
 
 
 def read_ranks(path: str | None = None) -> bytes:

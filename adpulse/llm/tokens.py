@@ -25,10 +25,10 @@ SPACE_RUN = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200a}\x{20
 NO_SPACE_AT_END = r"[^\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]\z"
 #: Words in one text for the library, and such texts in one call: enough to spread the call's cost, little memory.
 WORDS_A_TEXT, TEXTS_A_CALL = 100, 200
-#: Bytes of text to encode together: rare words dominate the time, and repeat less in small batches.
-BATCH_BYTES = 16 << 20
+#: Bytes of text to encode together. Words are remembered between batches, so small ones cost little time.
+BATCH_BYTES = 4 << 20
 #: Bytes of distinct words that a worker remembers with their ids before it starts afresh.
-KNOWN_BYTES = 32 << 20
+KNOWN_BYTES = 12 << 20
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -51,7 +51,7 @@ class WordwiseEncoder:
     by_word = True
     #: Words that followed a space, their ids, and where each word's begin and how many they are.
     words = pa.array([], type=pa.string())
-    ids, begins, sizes = np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    ids, begins, sizes = np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int32)
 
     def _plain(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and how many each has."""
@@ -71,8 +71,8 @@ class WordwiseEncoder:
         else:
             kept = len(self.words)
         ids, begins, sizes = self._after_space(new)
-        self.begins = np.concatenate([self.begins[:kept], begins + (len(self.ids) if kept else 0)])
-        self.sizes = np.concatenate([self.sizes[:kept], sizes])
+        self.begins = np.concatenate([self.begins[:kept], (begins + (len(self.ids) if kept else 0)).astype(np.int32)])
+        self.sizes = np.concatenate([self.sizes[:kept], sizes.astype(np.int32)])
         self.ids = np.concatenate([self.ids, ids]) if kept else ids
         self.words = pa.concat_arrays([self.words[:kept], new])
         found = places.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
