@@ -23,15 +23,17 @@ from adpulse.llm.arrays import text_slices
 from adpulse.llm.trees import Trees, fit
 from adpulse.sources.tables import load
 
-#: Content of these is never text.
-RAW = "script|style|noscript|template|textarea|select|svg|math|iframe|object|head"
+#: Content of these is never text. An annotation repeats its formula in another notation.
+RAW = "script|style|noscript|template|textarea|select|svg|iframe|object|title|annotation-xml|annotation"
 TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s>/])[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s>/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>(?:(?<=/>)|.*?(?:</\1\s*>|\Z))|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<(/?)([a-z][^\s/>]*)([^>]*)(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
+#: Parts of formulas.
+MATH = frozenset("maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 #: Tags that stay inside a block of text.
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = MATH | frozenset("math a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split())
 #: Tags whose regions nest, so that their end is tracked.
 NESTING = frozenset("div section article main nav header footer aside form ul ol dl table tr td figure blockquote details dialog fieldset button center".split())
 VOID = frozenset("br img input wbr hr meta link".split())
@@ -131,7 +133,8 @@ def blocks(html: str) -> list[tuple[str, int, int, str]]:
         ends, attributes = bool(m[2] or m[5]), m[4] or m[7] or ""
         if tag == "a":
             links = not ends
-        elif tag == "br":
+        elif tag == "br" or tag in MATH and not ends:
+            # Numbers that stand above each other in a formula are not one number.
             pieces.append(" ")
         if tag in INLINE:
             continue

@@ -133,6 +133,18 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert Counter((r.page_id, r.text, r.n_chars) for r in got) == Counter([(1, text, len(text))] * 2 + [(2, "", 0), (3, "", 0), (4, "unclosed", 8), (None, "just words", 10)])
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<head><title>t</title><meta charset=utf-8><body><p>No end of the head", "No end of the head"),
+        ('<p>Before <svg class="icon" aria-label="a > b"/> after<p>More <svg><text>x</text></svg>text', "Before after\nMore text"),
+        ("<article><p>Half is <math><mfrac><mn>1</mn><mn>2</mn></mfrac><annotation>\\frac12</annotation></math>, as we know", "Half is 1 2, as we know"),
+    ],
+)
+def test_main_text_survives_open_heads_icons_and_formulas(page, text):
+    assert main_text.main_texts([page]) == [text]
+
+
 def test_top_scores_match_all_pairs(spark):
     rng = np.random.default_rng(6)
     vectors = {i: rng.normal(size=6).round(1).tolist() for i in range(90)} | {i: [0.5] * 6 for i in range(90, 140)}
