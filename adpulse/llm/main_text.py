@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -41,12 +43,29 @@ VOID = frozenset("br img input wbr hr meta link".split())
 #: Regions of a page, by tag and by what its class, id or role says.
 REGIONS = ("article", "menu", "header", "footer", "sidebar", "form", "notice", "advert", "comments", "other")
 BY_TAG = {"article": "article", "main": "article", "nav": "menu", "header": "header", "footer": "footer", "aside": "sidebar", "form": "form", "button": "form", "fieldset": "form", "dialog": "notice"}
-NAMED = re.compile(
-    r"""(?:^|[\s"'=_-])(?:(?P<comments>comments?|disqus|replies|respond)|(?P<advert>ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*)|(?P<notice>cookies?|consent|notices?|alerts?|popup|modal|gdpr|newsletter|subscribe|disclaimer|hidden)"""
-    r"""|(?P<menu>nav|navbar|navigation|menu|breadcrumbs?|pagination|pager|tabs|toolbar|share|social)|(?P<sidebar>sidebar|aside|related|recommended|widgets?|complementary)|(?P<footer>footer|copyright|contentinfo)|(?P<header>masthead|site-header|topbar)|(?P<form>login|signup|search))(?=$|[\s"'_-])""",
-    re.IGNORECASE,
+NAMED = {
+    word: region
+    for region, words in {
+        "comments": "comment comments disqus replies respond",
+        "advert": "ad ads advert adverts advertisement advertisements advertising adsense banner sponsor sponsors sponsored promo promos promotion promoted",
+        "notice": "cookie cookies consent notice notices alert alerts popup modal gdpr newsletter subscribe disclaimer",
+        "menu": "nav navbar navigation menu breadcrumb breadcrumbs pagination pager tabs toolbar share social",
+        "sidebar": "sidebar aside related recommended widget widgets complementary",
+        "footer": "footer copyright contentinfo",
+        "header": "masthead site-header topbar",
+        "form": "login signup search",
+    }.items()
+    for word in words.split()
+}
+#: What may stand beside these words in a name, as in "cookie-box". Other words change the meaning: "has-sidebar" is no sidebar.
+BESIDE = frozenset(
+    "area article articles bar block body bottom box button buttons card container entry footer form global group header icons inner item items left link links list main message"
+    " module overlay page panel policy post posts primary region right secondary section site slot stories story text thread title top unit wrap wrapper".split()
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)|(\bhidden\b|display\s*:\s*none)""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s"'=/>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+UNSEEN = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.IGNORECASE)
+#: Blocks of so many words are running text, not labels.
+RUNNING = 10
 
 FEATURES = ("words before", "links before", "words", "links", "words after", "links after", *REGIONS)
 
@@ -84,36 +103,91 @@ def block_tree() -> Trees:
     return fit(table, np.array([float(r[7]) for r in rows]), [0] * len(FEATURES), trees=1, depth=12, rate=1.0, l2=0.1, least=0.2)
 
 
-def _region(tag: str, attributes: str, around: str) -> str:
-    """The region that an element opens, or the one it stands in."""
-    said = None
-    if attributes:
-        for names, hidden in NAMES.findall(attributes):
-            if hidden:
-                return "notice"
-            said = said or NAMED.search(names)
-    if around not in ("article", "other"):
-        return around
-    if said:
-        return said.lastgroup
-    region = BY_TAG.get(tag, around)
+def _named(name: str) -> str | None:
+    """The region that a whole class name, id or role stands for."""
+    if name in NAMED:
+        return NAMED[name]
+    parts = re.split("[_-]+", name)
+    if all(p in NAMED or p in BESIDE or not p.isalpha() for p in parts):
+        return next((NAMED[p] for p in parts if p in NAMED), None)
+    return None
+
+
+def _claim(tag: str, attributes: str) -> tuple[str | None, bool]:
+    """The region that an element asks for by its names or else its tag, and whether it holds the page's main part."""
+    said, main = None, tag == "main"
+    for name, value in ATTRIBUTE.findall(attributes) if attributes else ():
+        name, value = name.lower(), value.strip("\"'")
+        if name == "hidden" or name == "style" and UNSEEN.search(value):
+            return "notice", main
+        if name in ("class", "id", "role"):
+            main = main or name == "role" and value.lower() == "main"
+            said = said or next(filter(None, map(_named, value.lower().split())), None)
+    return ("article" if main else said or BY_TAG.get(tag)), main
+
+
+def _within(claim: str | None, around: str) -> str:
+    """The region of an element that asks for ``claim`` in another region."""
     # An article's own header holds its headline.
-    return around if around == "article" and region == "header" else region
+    return around if not claim or around not in ("article", "other") or (around, claim) == ("article", "header") else claim
+
+
+@dataclass
+class Element:
+    """An element of a page: the one around it, the region it asks for, and its blocks from ``start`` to ``end``."""
+
+    tag: str
+    around: int
+    claim: str | None
+    start: int
+    end: int | None = None
+
+
+def _regions(elements: list[Element], words: list[int], first: dict[str, int]) -> list[str]:
+    """The region of each element.
+
+    A form, sidebar or the like around the whole page is none: it has the page's main
+    part in it, or over half of its words with its first headline or article.  A form
+    is also none with over half of the running text.
+    """
+    total = [0, *accumulate(words)]
+    running = [0, *accumulate(w if w >= RUNNING else 0 for w in words)]
+
+    def page_wide(e: Element) -> bool:
+        end = len(words) if e.end is None else e.end
+
+        def most(sums: list[int]) -> bool:
+            return 2 * (sums[end] - sums[e.start]) > sums[-1]
+
+        # Comments are often articles themselves.
+        starts = ("h1",) if e.claim == "comments" else ("h1", "article")
+        return (
+            e.start <= first.get("main", -1) < end
+            or most(total) and any(e.start <= first.get(x, -1) < end for x in starts)
+            or e.claim == "form" and most(running)
+        )
+
+    found = ["other"]
+    for e in elements[1:]:
+        around = found[e.around]
+        found.append(around if e.claim not in (None, "article") and page_wide(e) else _within(e.claim, around))
+    return found
 
 
 def blocks(html: str) -> list[tuple[str, int, int, str]]:
     """Text blocks of a page in order: text, words, linked words and region. Blocks without text are left out."""
-    found: list[tuple[str, int, int, str]] = []
+    found: list[tuple[str, int, int, int, str | None]] = []
     pieces: list[str] = []
     linked, links = 0, False
-    opened: list[tuple[str, str]] = [("", "other")]
+    elements, opened = [Element("", 0, None, 0)], [0]
+    first: dict[str, int] = {}
     own = None
 
     def close() -> None:
         nonlocal pieces, linked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            found.append((text, text.count(" ") + 1, linked, own or opened[-1][1]))
+            found.append((text, text.count(" ") + 1, linked, opened[-1], own))
         pieces, linked = [], 0
 
     def add(text: str) -> None:
@@ -140,17 +214,27 @@ def blocks(html: str) -> list[tuple[str, int, int, str]]:
             continue
         close()
         own, links = None, False
+        if tag == "h1" and not ends:
+            first.setdefault(tag, len(found))
         if tag not in NESTING:
             if not ends and attributes and tag not in VOID and tag not in ("body", "html"):
-                own = _region(tag, attributes, opened[-1][1])
+                own = _claim(tag, attributes)[0]
         elif not ends:
-            opened.append((tag, _region(tag, attributes, opened[-1][1])))
-        elif any(t == tag for t, _ in opened):
-            while opened.pop()[0] != tag:
-                pass
+            claim, main = _claim(tag, attributes)
+            if main or tag == "article":
+                first.setdefault("main" if main else tag, len(found))
+            elements.append(Element(tag, opened[-1], claim, len(found)))
+            opened.append(len(elements) - 1)
+        elif any(elements[i].tag == tag for i in opened):
+            while True:
+                last = elements[opened.pop()]
+                last.end = len(found)
+                if last.tag == tag:
+                    break
     add(html[at:])
     close()
-    return found
+    regions = _regions(elements, [words for _, words, *_ in found], first)
+    return [(text, words, linked, _within(own, regions[i])) for text, words, linked, i, own in found]
 
 
 def main_texts(pages: list[str]) -> list[str]:

@@ -145,6 +145,25 @@ def test_main_text_survives_open_heads_icons_and_formulas(page, text):
     assert main_text.main_texts([page]) == [text]
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    ['form id="aspnetForm"', 'div class="has-sidebar"', 'article class="post comments-open"', 'div style="overflow:hidden"', 'div aria-hidden="false"', 'div class="sidebar"', 'div title="not hidden"'],
+)
+def test_main_text_survives_ordinary_wrappers(wrapper):
+    # A made-up page.
+    inside = "<nav><a>Home</a></nav><article><h2>A headline</h2><p>This is the text.</article><aside><article>Read this too</article></aside>"
+    page = f'<body><{wrapper}>{inside}<div id="comments"><article>I like it</article></div></{wrapper.split()[0]}>'
+    assert main_text.main_texts([page]) == ["A headline\nThis is the text."]
+
+
+def test_forms_and_hidden_parts_are_no_main_text():
+    # Made-up pages.
+    text = "A page-wide form may hold nothing but plain parts with running text."
+    assert main_text.main_texts([f"<form><div><p>{text}</p></div><aside>Read this too</aside></form>"]) == [text]
+    parts = '<form><label>Your name</label></form><div hidden>Not seen</div><p style="color:red; display: none">Not seen</p><div class="cookie-box">We use cookies</div>'
+    assert main_text.main_texts([f"<h1>Write to us</h1><p>We answer every letter.</p>{parts}"]) == ["Write to us\nWe answer every letter."]
+
+
 def test_top_scores_match_all_pairs(spark):
     rng = np.random.default_rng(6)
     vectors = {i: rng.normal(size=6).round(1).tolist() for i in range(90)} | {i: [0.5] * 6 for i in range(90, 140)}
