@@ -33,20 +33,37 @@ GIVEN = (
     "Иван|Сергей|Анна|Ольга|Γιώργος|Ελένη"
 )
 NAME = r"\p{Lu}[\p{L}'’-]+"
+#: Codes of countries, as long as each is.
+COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+#: Phone numbers as written at home in the languages of the corpus.
+NATIONAL = (
+    r"(?:1[ .-]?)?\d{3}[ .-]\d{3}[ .-]\d{4}|1?[2-9]\d{9}|\d{3}-\d{4}",  # North America
+    r"0[1-9](?:[ .-]?\d{2}){4}",  # France
+    r"[6-9]\d{2}[ -]?\d{3}[ -]?\d{3}|[6-9]\d{2}(?:[ -]?\d{2}){3}|[89]\d[ -]\d{3}[ -]?\d{2}[ -]?\d{2}",  # Spain
+    r"0[1-9]\d{1,4} ?[ /-] ?\d(?:[ -]?\d){4,9}|0[1-9]\d{7,10}",  # Germany, Austria, Switzerland and Britain
+)
+#: With a country's code: where the length is known, no further digits are taken.
+ABROAD = r"(?:\+|00)(?:(?:33|34)(?:[ .-]?\(0\))?(?:[ .-]?\d){9}|1(?:[ .()-]{0,2}\d){10}|[1-9](?:[ ./()-]{0,2}\d){7,14})"
+HEX = "[0-9A-Fa-f]{1,4}"
 #: What is looked for, in this order where several could begin at the same place.
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![\p{L}\p{M}\w.%+-])[\p{L}\p{M}\w.%+-]++@[\p{L}\p{M}\p{N}-]+(?:\.[\p{L}\p{M}\p{N}-]+)+",
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
-    "phone": r"(?<![\w])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)|(?<![\w.-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])|(?<![\w.-])\d{3}-\d{4}(?![\w-])",
+    # Without a digit it is more likely a name in a program, such as "Face::add".
+    "address6": rf"(?<![\w:.])(?=[A-Fa-f:]*\d)(?:(?:{HEX}:){{7}}{HEX}|(?:{HEX}(?::{HEX}){{0,6}})?::(?:{HEX}(?::{HEX}){{0,6}})?)(?![\w:]|\.\d)",
+    "phone": rf"(?<![\w-]|\d[.,])(?:{'|'.join(NATIONAL)})(?![\w-])|(?<!\w){ABROAD}(?!\w)|(?<!\w)(?:\+?\d{{1,3}}[ .-]?)?\(\d{{2,5}}\)(?:[ ./-]?\d){{6,9}}(?!\w)",
     "number": r"(?<![\w.-])(?:\d{3}-\d{2}-\d{4}|\d(?:[ -]?\d){12,18})(?![\w-])",
     "name": rf"\b(?:(?:{TITLES})\.?\h{NAME}(?:\h{NAME})?|(?:{GIVEN})\h{NAME})",
 }
 #: What a hit of each kind can begin with, tested first: most places in a text fail here at once.
-BEGINS = {"account": r"[A-Z]", "address": r"\d", "phone": r"[\d+(]", "number": r"\d", "name": r"\p{Lu}"}
+BEGINS = {"account": r"[A-Z]", "address": r"\d", "address6": "[0-9A-Fa-f:]", "phone": r"[\d+(]", "number": r"\d", "name": r"\p{Lu}"}
 FOUND = "|".join(f"(?={BEGINS[k]})(?:{p})" if k in BEGINS else f"(?:{p})" for k, p in PATTERNS.items())
 #: Letters and digits that may stand for each other. Vowels stay vowels, so names can be spoken.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèùâêîôûäëïöü", "çñß", "аеиоуыэюя", "бвгджзклмнпрстфхцчш", "αεηιουω", "βγδζθκλμνξπρστφχψ", "άέήίόύώ")
+#: Letters of all other scripts are replaced by these.
+LATIN = "abcdefghijklmnopqrstuvwxyz"
+OTHER_SCRIPT = r"^[\p{L}&&[^\p{IsLatin}\p{IsCyrillic}\p{IsGreek}]]$"
 ATTEMPTS = 8
 
 
@@ -68,7 +85,8 @@ def _units(hit: Column, kind: Column) -> Column:
     def cut(pattern: str, group: int) -> Column:
         return F.regexp_extract(hit, pattern, group)
 
-    mail, phone = r"^(.*)@(.*)(\.[^.]*)$", r"^(\+\d{1,3}(?=\D)|)(.*)$"
+    # The same number may be written with a country's code or with a leading 0 or 1.
+    mail, phone = r"^(.*)@(.*)(\.[^.]*)$", rf"^((?:\+|00){COUNTRY}(?:[ ./-]?\(0\))?|\(?0|1(?=\D|\d{{10}}$)|)(.*)$"
     words = F.transform(
         F.regexp_extract_all(hit, F.lit(r"[^\s]+|\s+"), F.lit(0)),
         lambda w: F.struct(F.when(w.rlike(rf"^(?:{TITLES})\.?$|^\s+$"), "kept").otherwise("name").alias("kind"), w.alias("unit")),
@@ -110,7 +128,9 @@ def _replacement(kind: Column, plain: Column, attempt: Column, key: str) -> Colu
         steps = [
             F.when(F.instr(F.lit(a), c) > 0, _at(F.lit(a), (F.instr(F.lit(a), c) + byte(i) % (len(a) - 1)) % len(a) + 1)) for a in ALPHABETS
         ]
-        return F.when(i >= F.length(plain) - ending, c).otherwise(F.coalesce(*steps, c))
+        other = F.when(c.rlike(OTHER_SCRIPT), _at(F.lit(LATIN), byte(i) % len(LATIN) + 1))
+        hexadecimal = F.when((kind == "address6") & (c != ":"), F.lower(F.hex((F.conv(c, 16, 10).cast("int") + 1 + byte(i) % 15) % 16)))
+        return F.when(i >= F.length(plain) - ending, c).otherwise(F.coalesce(hexadecimal, *steps, other, c))
 
     letters = F.array_join(F.transform(F.split(plain, ""), moved), "")
     checked = F.when(

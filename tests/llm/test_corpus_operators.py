@@ -250,6 +250,29 @@ def test_surrogates_keep_form_and_identity(spark):
     assert sum(d if i % 2 else sum(divmod(2 * d, 10)) for i, d in enumerate(card)) % 10 == 0
 
 
+def replaced(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in surrogates.replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+
+
+def test_surrogates_cover_phone_mail_and_address_forms(spark):
+    # Made-up numbers and addresses.
+    phones = """06 12 34 56 78|+33 6 12 34 56 78|0612345678|06.12.34.56.78|612 345 678|612345678|91 234 56 78|+34 612 345 678|030 12345678|030/1234567|0171-1234567|(030) 123456|+49 (0)30 1234567
+        |0049 30 1234567|1-555-123-4567|5551234567|555.123.4567|+1 (555) 123-4567|020 7946 0958""".split("|")
+    phones = [p.strip() for p in phones]
+    others = ["info@müller.de", "jürgen.müller@firma.de", "李雷@例子.com", "2001:db8::8a2e:370:7334", "2001:0db8:85a3:0000:0000:8a2e:0370:7334", "fe80::1"]
+    plain = ["In 2019, 12 of 3.141592653 and 1700000000 at 12:30:45", "std::vector, Face::add, 2024-01-15", "1,234,567.89 or 10 000"]
+    new = replaced(spark, [f"Call: {x}, now" for x in phones + others] + plain)
+    for old, text in zip(phones, new):
+        assert re.sub(r"\d", "0", text) == re.sub(r"\d", "0", f"Call: {old}, now")
+        assert re.sub(r"\D", "", old)[-6:] not in re.sub(r"\D", "", text)
+    assert len({re.sub(r"\D", "", t)[-9:] for t in new[:4]}) == 1
+    for old, text in zip(others, new[len(phones) :]):
+        assert old not in text and len(text) == len(f"Call: {old}, now")
+        assert not re.search("müller|jürgen|jür|李|例|db8|8a2e|fe80", text)
+    assert new[-3:] == plain
+
+
 def test_replacements_never_collide(spark):
     # Two-letter names allow few replacements: all must differ from each other and from the real ones.
     units = spark.createDataFrame([("mailbox", a + b) for a in "bcdfghjklm" for b in "aeiou"], "kind string, plain string")
