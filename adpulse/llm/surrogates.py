@@ -1,7 +1,8 @@
 """Personal data replaced by surrogates that read like the real thing.
 
 E-mail addresses, phone and card numbers, IP addresses, account numbers and names
-after a title or a common given name are found by patterns.  Each is cut into
+after a title or a common given name are found by patterns; so are all further
+mentions of these names in the same text.  Each is cut into
 units, such as a surname or a domain, and every distinct unit of the corpus gets
 one replacement, derived from a secret key:
 
@@ -22,17 +23,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adpulse.llm.given_names import GIVEN
 from adpulse.session import checkpoint_root, scratch_path
 from adpulse.sources.tables import load
 
-TITLES = "Mr|Mrs|Ms|Miss|Mister|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|Господин|Госпожа|Κύριος|Κυρία"
-#: Common given names: enough to find a name without a title.
-GIVEN = (
-    "James|John|Robert|Michael|David|William|Thomas|Peter|Paul|Hans|Klaus|Jürgen|Stefan|Pierre|Jean|Jacques|Luis|Carlos|José|Juan|"
-    "Mary|Anna|Anne|Maria|Linda|Susan|Sarah|Emma|Laura|Julia|Sabine|Petra|Ursula|Marie|Claire|Sophie|Carmen|Lucía|Elena|Isabel|"
-    "Иван|Сергей|Анна|Ольга|Γιώργος|Ελένη"
+TITLES = (
+    "Mrs|Mr|Ms|Mx|Miss|Mister|Madam|Sir|Lady|Lord|Dame|Dr|Doctor|Prof|Professor|Reverend|Rev|Herrn|Herr|Frau|Fräulein|Frl|Doktor|Monsieur|Madame|Mademoiselle|Mme|Mlle|MM|Docteur|Professeur|Maître"
+    "|Señorita|Señora|Señor|Srta|Sra|Sr|Don|Doña|Dra|Doctora|Profesora|Profesor|Господин|Госпожа|Доктор|Профессор|Κύριος|Κυρία|Κύριε|Δρ"
 )
-NAME = r"\p{Lu}[\p{L}'’-]+"
+NAME = r"\p{Lu}(?:['’-]?\p{L})+"
+#: Between a title or given name and the surname.
+INITIALS = r"(?:\p{Lu}\.\h?)*"
+PARTICLE = r"(?:[Vv]an|[Vv]on|vom|[Dd]er|den|[Dd]e|[Dd]el|[Dd]u|di|da|dos|[Ll]as?|los|[Ll]es?|zum?|zur|y)\h"
+PARTICLES = f"(?:{PARTICLE})*"
 #: Codes of countries, as long as each is.
 COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 #: Phone numbers as written at home in the languages of the corpus.
@@ -54,7 +57,7 @@ PATTERNS = {
     "address6": rf"(?<![\w:.])(?=[A-Fa-f:]*\d)(?:(?:{HEX}:){{7}}{HEX}|(?:{HEX}(?::{HEX}){{0,6}})?::(?:{HEX}(?::{HEX}){{0,6}})?)(?![\w:]|\.\d)",
     "phone": rf"(?<![\w-]|\d[.,])(?:{'|'.join(NATIONAL)})(?![\w-])|(?<!\w){ABROAD}(?!\w)|(?<!\w)(?:\+?\d{{1,3}}[ .-]?)?\(\d{{2,5}}\)(?:[ ./-]?\d){{6,9}}(?!\w)",
     "number": r"(?<![\w.-])(?:\d{3}-\d{2}-\d{4}|\d(?:[ -]?\d){12,18})(?![\w-])",
-    "name": rf"\b(?:(?:{TITLES})\.?\h{NAME}(?:\h{NAME})?|(?:{GIVEN})\h{NAME})",
+    "name": rf"(?<![\p{{L}}\p{{N}}_])(?:(?:(?:{TITLES})(?:\.\h?|\h))+{INITIALS}{PARTICLES}{NAME}(?:\h{INITIALS}{PARTICLES}{NAME})?|(?:{GIVEN}(?:-{NAME})?\h)+{INITIALS}{PARTICLES}{NAME})",
 }
 #: What a hit of each kind can begin with, tested first: most places in a text fail here at once.
 BEGINS = {"account": r"[A-Z]", "address": r"\d", "address6": "[0-9A-Fa-f:]", "phone": r"[\d+(]", "number": r"\d", "name": r"\p{Lu}"}
@@ -87,9 +90,13 @@ def _units(hit: Column, kind: Column) -> Column:
 
     # The same number may be written with a country's code or with a leading 0 or 1.
     mail, phone = r"^(.*)@(.*)(\.[^.]*)$", rf"^((?:\+|00){COUNTRY}(?:[ ./-]?\(0\))?|\(?0|1(?=\D|\d{{10}}$)|)(.*)$"
+    owned = r"['’]s(?!\p{L})"
     words = F.transform(
-        F.regexp_extract_all(hit, F.lit(r"[^\s]+|\s+"), F.lit(0)),
-        lambda w: F.struct(F.when(w.rlike(rf"^(?:{TITLES})\.?$|^\s+$"), "kept").otherwise("name").alias("kind"), w.alias("unit")),
+        F.regexp_extract_all(hit, F.lit(rf"(?:{TITLES})\.|\p{{Lu}}\.|{PARTICLE}|{owned}|(?:(?!{owned})\S)+|\s+"), F.lit(0)),
+        lambda w: F.struct(
+            F.when(w.rlike(rf"^(?:{TITLES})\.?$|\s$|^{owned}"), "kept").when(w.endswith("."), "initial").otherwise("name").alias("kind"),
+            w.alias("unit"),
+        ),
     )
     return (
         F.when(kind == "email", F.array(part("mailbox", cut(mail, 1)), part("kept", F.lit("@")), part("domain", cut(mail, 2)), part("kept", cut(mail, 3))))
@@ -157,7 +164,7 @@ def _formatted(kind: Column, unit: Column, new: Column) -> Column:
 def unit_replacements(units: DataFrame, key: str) -> DataFrame:
     """Rows ``(kind, plain, new)`` for distinct ``(kind, plain)``: no two replacements of a kind are equal, and none is a real unit.
 
-    Each pass tries the next replacement for units whose last one is taken; the
+    Initials are too few for that and may be shared.  Each pass tries the next replacement for units whose last one is taken; the
     first unit, in order, keeps a shared one.  Where a form allows too few
     different values, a unit that found none after ``ATTEMPTS`` passes gets a
     longer one.
@@ -169,7 +176,7 @@ def unit_replacements(units: DataFrame, key: str) -> DataFrame:
         new = now.withColumn("new", _replacement(F.col("kind"), F.col("plain"), F.col("attempt"), key))
         real = units.select(F.col("kind").alias("k"), F.col("plain").alias("p"), F.lit(True).alias("real"))
         judged = new.withColumn("place", F.row_number().over(order)).join(real, (F.col("kind") == F.col("k")) & (F.col("new") == F.col("p")), "left")
-        now = judged.select("kind", "plain", "attempt", "new", (F.col("real").isNotNull() | (F.col("place") > 1)).alias("taken")).checkpoint()
+        now = judged.select("kind", "plain", "attempt", "new", ((F.col("kind") != "initial") & (F.col("real").isNotNull() | (F.col("place") > 1))).alias("taken")).checkpoint()
         if not now.where("taken").limit(1).count():
             break
         if last < ATTEMPTS - 1:
@@ -197,24 +204,46 @@ def replace_personal_data(docs: DataFrame, key: str, path: str | None = None) ->
         "hit", "at", "u.kind", "u.unit", _plain(F.col("u.kind"), F.col("u.unit")).alias("plain")
     )
     new = unit_replacements(parts.where("kind <> 'kept'").select("kind", "plain").distinct(), key)
-    mentions = parts.join(new, ["kind", "plain"], "left").select("hit", "at", _formatted(F.col("kind"), F.col("unit"), F.col("new")).alias("part"))
+    mentions = parts.join(new, ["kind", "plain"], "left").select(
+        "hit", "at", "kind", "unit", _formatted(F.col("kind"), F.col("unit"), F.col("new")).alias("part")
+    )
     # A hit has a handful of parts.
-    written = mentions.groupBy("hit").agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "part"))), lambda x: x["part"]), "").alias("instead"))
+    written = mentions.groupBy("hit").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "part"))), lambda x: x["part"]), "").alias("instead"),
+        F.collect_list(F.when(F.col("kind") == "name", F.struct("unit", "part"))).alias("names"),
+    )
     # One list a text, no longer than the text.
     lists = (
         found.select("digest", F.posexplode("hits").alias("at", "hit"))
         .join(written, "hit")
         .groupBy("digest")
-        .agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "instead"))), lambda x: x["instead"]).alias("__instead"))
-        .select(F.col("digest").alias("__digest"), "__instead")
+        .agg(
+            F.transform(F.array_sort(F.collect_list(F.struct("at", "instead"))), lambda x: x["instead"]).alias("__instead"),
+            # Backwards, so that a longer name comes before its own beginning.
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("names"))), asc=False).alias("__names"),
+        )
+        .select(F.col("digest").alias("__digest"), "__instead", "__names", _any_name(F.col("__names.unit")).alias("__any_name"))
     )
     between = F.split(F.col("text"), FOUND, -1)
     text = F.array_join(F.zip_with(between, "__instead", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    changed = docs.where(F.col("text").rlike(FOUND)).join(lists, F.md5("text") == F.col("__digest"))
-    columns = [text.alias(c) if c == "text" else F.char_length(text).cast(t).alias(c) if c == "n_chars" else F.col(c) for c, t in docs.dtypes]
+    changed = docs.where(F.col("text").rlike(FOUND)).join(lists, F.md5("text") == F.col("__digest")).withColumn("text", text)
+    changed = changed.withColumn("text", _further_mentions(F.col("text"), F.col("__any_name"), F.col("__names")))
+    columns = [F.char_length("text").cast(t).alias(c) if c == "n_chars" else F.col(c) for c, t in docs.dtypes]
     return docs.where(F.col("text").isNull() | ~F.col("text").rlike(FOUND)).unionByName(changed.select(columns))
 
 
+def _any_name(names: Column) -> Column:
+    """A pattern for whole-word mentions of ``names``; null if there are none."""
+    return F.when(F.size(names) > 0, F.concat(F.lit(r"(?<![\p{L}\p{N}_])(?=\p{Lu})(?:"), F.array_join(names, "|"), F.lit(r")(?![\p{L}\p{N}_])")))
+
+
+def _further_mentions(text: Column, any_name: Column, names: Column) -> Column:
+    """``text`` with mentions of names that were found elsewhere in it replaced too. No replacement is a real name, so none is replaced again."""
+    instead = F.transform(F.regexp_extract_all(text, any_name, F.lit(0)), lambda m: names["part"][F.array_position(names["unit"], m).cast("int") - 1])
+    joined = F.array_join(F.zip_with(F.split(text, any_name, -1), instead, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    return F.when(any_name.isNotNull(), joined).otherwise(text)
+
+
 def documents_without_personal_data(spark: SparkSession, base: str, key: str = "replace-in-production") -> DataFrame:
     """All documents under ``base`` with surrogates for personal data; pass a secret ``key`` of your own."""
     return replace_personal_data(load(spark, base, "documents"), key)

@@ -273,6 +273,17 @@ def test_surrogates_cover_phone_mail_and_address_forms(spark):
     assert new[-3:] == plain
 
 
+def test_surrogates_cover_titles_initials_and_further_mentions(spark):
+    # Made-up people.
+    texts = ["Dr. Miller", "Jennifer Miller", "Mr. J. Smith", "Schmidt called. Mrs Schmidt's son met Schmidt, not Schmidtke.", "Herr Prof. Dr. von Braun", "Élodie de La Tour and John F. Kennedy", "Hans-Peter Müller-Lang, Müller-Lang"]
+    new = replaced(spark, texts)
+    assert not re.search(r"Miller|Jennifer|Smith|Schmidt\b|Braun|Élodie|Tour|John|Kennedy|Peter|Müller|Lang", " ".join(new))
+    assert new[0].split()[1] == new[1].split()[1] and re.fullmatch(r"Mr\. [A-Z]\. \w+", new[2])
+    name = new[3].split()[0]
+    assert new[3] == f"{name} called. Mrs {name}'s son met {name}, not Schmidtke."
+    assert new[4].startswith("Herr Prof. Dr. von ") and len(set(new[6].replace(",", "").split()[1:])) == 1
+
+
 def test_replacements_never_collide(spark):
     # Two-letter names allow few replacements: all must differ from each other and from the real ones.
     units = spark.createDataFrame([("mailbox", a + b) for a in "bcdfghjklm" for b in "aeiou"], "kind string, plain string")
