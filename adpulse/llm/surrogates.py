@@ -8,8 +8,9 @@ one replacement, derived from a secret key:
 
 * the same unit always gets the same replacement, so mentions of one person or
   company still belong together across documents;
-* replacements keep length, punctuation, script, case and, for names, the title
-  and the ending that tells the gender; card numbers keep a valid check digit;
+* given names become other given names of the same gender and script;
+* other replacements keep length, punctuation, script, case and, for surnames, the
+  title and the ending that tells the gender; card numbers keep a valid check digit;
 * replacements are compared with each other and with all real units.  A unit
   whose replacement is taken is given the next one, so different units stay
   different and no replacement is somebody else's data.
@@ -23,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adpulse.llm.given_names import GIVEN
+from adpulse.llm.given_names import GIVEN, LISTS
 from adpulse.session import checkpoint_root, scratch_path
 from adpulse.sources.tables import load
 
@@ -79,6 +80,26 @@ def _kind(hit: Column) -> Column:
     return F.coalesce(*(F.when(hit.rlike(rf"^(?:{p})$"), F.lit(kind)) for kind, p in PATTERNS.items()), F.lit("name"))
 
 
+def _names(names: list[str]) -> Column:
+    return F.split(F.lit(" ".join(names)), " ")
+
+
+def _is_given(word: Column) -> Column:
+    """Whether a word in lower case is a common given name, or two of them with a hyphen."""
+    known = _names(sorted(set().union(*LISTS.values())))
+    return F.array_contains(known, F.substring_index(word, "-", 1)) & F.array_contains(known, F.substring_index(word, "-", -1))
+
+
+def _given_name(plain: Column, attempt: Column, digest: Column) -> Column:
+    """Another name from the list that ``plain`` is in. Later attempts join two, as in "Annamaria": a large corpus has all the single ones."""
+
+    def pick(names: list[str], at: int) -> Column:
+        return _names(names)[(F.conv(_at(digest, F.lit(at), 8), 16, 10).cast("long") % len(names)).cast("int")]
+
+    first = F.substring_index(plain, "-", 1)
+    return F.coalesce(*(F.when(F.array_contains(_names(names), first), F.concat(pick(names, 1), F.when(attempt > 3, pick(names, 9)).otherwise(""))) for names in LISTS.values()))
+
+
 def _units(hit: Column, kind: Column) -> Column:
     """A hit as consecutive ``(kind, unit)`` parts; those of kind ``kept`` stay as they are."""
 
@@ -94,7 +115,11 @@ def _units(hit: Column, kind: Column) -> Column:
     words = F.transform(
         F.regexp_extract_all(hit, F.lit(rf"(?:{TITLES})\.|\p{{Lu}}\.|{PARTICLE}|{owned}|(?:(?!{owned})\S)+|\s+"), F.lit(0)),
         lambda w: F.struct(
-            F.when(w.rlike(rf"^(?:{TITLES})\.?$|\s$|^{owned}"), "kept").when(w.endswith("."), "initial").otherwise("name").alias("kind"),
+            F.when(w.rlike(rf"^(?:{TITLES})\.?$|\s$|^{owned}"), "kept")
+            .when(w.endswith("."), "initial")
+            .when(_is_given(F.lower(w)), "given")
+            .otherwise("name")
+            .alias("kind"),
             w.alias("unit"),
         ),
     )
@@ -122,7 +147,7 @@ def _luhn(digits: Column) -> Column:
 
 
 def _replacement(kind: Column, plain: Column, attempt: Column, key: str) -> Column:
-    """A keyed replacement for a unit: every letter and digit moves within its alphabet."""
+    """A keyed replacement for a unit: a listed given name, or else every letter and digit moves within its alphabet."""
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, plain, attempt.cast("string")), 512)
 
     def byte(i: Column) -> Column:
@@ -145,7 +170,7 @@ def _replacement(kind: Column, plain: Column, attempt: Column, key: str) -> Colu
         F.when(_luhn(plain) == 0, F.concat(letters.substr(F.lit(1), F.length(plain) - 1), ((10 - _luhn(F.concat(letters.substr(F.lit(1), F.length(plain) - 1), F.lit("0")))) % 10).cast("string"))),
     )
     address = F.concat_ws(".", *((byte(F.lit(i)) % most + 1).cast("string") for i, most in enumerate((223, 254, 254, 254))))
-    return F.when(kind == "address", address).otherwise(F.coalesce(checked, letters))
+    return F.when(kind == "address", address).when(kind == "given", _given_name(plain, attempt, digest)).otherwise(F.coalesce(checked, letters))
 
 
 def _formatted(kind: Column, unit: Column, new: Column) -> Column:
@@ -158,7 +183,8 @@ def _formatted(kind: Column, unit: Column, new: Column) -> Column:
 
     same_length = F.array_join(F.transform(F.split(unit, ""), put), "")
     # What no longer fits the mention's form is only longer at its end.
-    return F.when(kind == "kept", unit).when(kind == "address", new).otherwise(F.concat(same_length, new.substr(F.length(_plain(kind, unit)) + 1, F.length(new))))
+    given = F.when(unit == F.upper(unit), F.upper(new)).otherwise(F.initcap(new))
+    return F.when(kind == "kept", unit).when(kind == "address", new).when(kind == "given", given).otherwise(F.concat(same_length, new.substr(F.length(_plain(kind, unit)) + 1, F.length(new))))
 
 
 def unit_replacements(units: DataFrame, key: str) -> DataFrame:
@@ -210,7 +236,7 @@ def replace_personal_data(docs: DataFrame, key: str, path: str | None = None) ->
     # A hit has a handful of parts.
     written = mentions.groupBy("hit").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "part"))), lambda x: x["part"]), "").alias("instead"),
-        F.collect_list(F.when(F.col("kind") == "name", F.struct("unit", "part"))).alias("names"),
+        F.collect_list(F.when(F.col("kind").isin("name", "given"), F.struct("unit", "part"))).alias("names"),
     )
     # One list a text, no longer than the text.
     lists = (

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from adpulse.llm import main_text, packing, prefix_bpe, quality_rules, secret_scan, subwords, surrogates, token_files, tokens, top_scores, trees
+from adpulse.llm.given_names import LISTS
 
 #: Made-up texts: null, empty, only white space, odd spaces, other scripts, repeats and one long text.
 TEXTS = [None, "", " \n\t ", "a", "Two  spaces\n\n  and a\ttab ", "日本語 テキスト 🙂🙂", "don't you're 'x", "same text", "same text", "word " * 3000 + "end", "<|endoftext|> is text"]
@@ -284,6 +285,23 @@ def test_surrogates_cover_titles_initials_and_further_mentions(spark):
     assert new[4].startswith("Herr Prof. Dr. von ") and len(set(new[6].replace(",", "").split()[1:])) == 1
 
 
+def test_given_names_keep_gender_and_script(spark):
+    # Made-up people.
+    people = {"John": "latin male", "Carmen": "latin female", "Jean-Pierre": "latin male", "Сергей": "cyrillic male", "Ελένη": "greek female"}
+    new = replaced(spark, [f"{name} Miller" for name in people] + ["Mr JOHN MILLER"])
+    for (old, names), text in zip(people.items(), new):
+        name = text.split()[0]
+        assert name != old and name.istitle() and name.lower() in LISTS[names]
+    assert new[-1] == f"Mr {new[0].upper()}"
+
+
+def test_given_names_never_collide(spark):
+    # All listed names are in use: replacements must differ from them and from each other.
+    names = LISTS["greek male"]
+    got = surrogates.unit_replacements(spark.createDataFrame([("given", n) for n in names], "kind string, plain string"), "key").collect()
+    assert len({r.new for r in got} - set(names)) == len(names)
+
+
 def test_replacements_never_collide(spark):
     # Two-letter names allow few replacements: all must differ from each other and from the real ones.
     units = spark.createDataFrame([("mailbox", a + b) for a in "bcdfghjklm" for b in "aeiou"], "kind string, plain string")
