@@ -237,6 +237,13 @@ def test_secrets_match_plain_search(spark):
     assert secret_scan.holds_everywhere(secret_scan.trigram_query("[0-9a-f]+"))
 
 
+def test_logins_in_addresses_may_be_long_or_lack_a_user(spark):
+    # Made-up credentials.
+    texts = ["redis://:pass-word@host", f"https://{'u' * 90}:{'Zz-' * 100}@host/x", "http://host:80/a@b"]
+    got = secret_scan.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: [tuple(s) for s in r.spans] for r in got} == {0: [(0, "url_login", 19)], 1: [(0, "url_login", 400)], 2: []}
+
+
 def test_surrogates_keep_form_and_identity(spark):
     # Made-up people, numbers and addresses.
     texts = ["Mrs. Schmidt, anna.schmidt@firm-x.de, (743) 555-3824", "Anna Schmidt ANNA.SCHMIDT@firm-x.de 743-555-3824", "4111 1111 1111 1111 and 10.0.0.1", "plain 3.14 text", None, "Господин Иванов"]
