@@ -24,14 +24,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adpulse.llm.given_names import GIVEN, LISTS
+from adpulse.llm.given_names import GIVEN, LISTS, any_of
 from adpulse.session import checkpoint_root, scratch_path
 from adpulse.sources.tables import load
 
-TITLES = (
+TITLES = any_of((
     "Mrs|Mr|Ms|Mx|Miss|Mister|Madam|Sir|Lady|Lord|Dame|Dr|Doctor|Prof|Professor|Reverend|Rev|Herrn|Herr|Frau|Fräulein|Frl|Doktor|Monsieur|Madame|Mademoiselle|Mme|Mlle|MM|Docteur|Professeur|Maître"
     "|Señorita|Señora|Señor|Srta|Sra|Sr|Don|Doña|Dra|Doctora|Profesora|Profesor|Господин|Госпожа|Доктор|Профессор|Κύριος|Κυρία|Κύριε|Δρ"
-)
+).split("|"))
 NAME = r"\p{Lu}(?:['’-]?\p{L})+"
 #: Between a title or given name and the surname.
 INITIALS = r"(?:\p{Lu}\.\h?)*"
@@ -48,10 +48,12 @@ NATIONAL = (
 )
 #: With a country's code: where the length is known, no further digits are taken.
 ABROAD = r"(?:\+|00)(?:(?:33|34)(?:[ .-]?\(0\))?(?:[ .-]?\d){9}|1(?:[ .()-]{0,2}\d){10}|[1-9](?:[ ./()-]{0,2}\d){7,14})"
+#: Letters beyond ASCII, as ranges: these are tested faster than by category.
+BEYOND = r"\u00C0-\u1FFF\u3040-\uD7FF"
 HEX = "[0-9A-Fa-f]{1,4}"
 #: What is looked for, in this order where several could begin at the same place.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{M}\w.%+-])[\p{L}\p{M}\w.%+-]++@[\p{L}\p{M}\p{N}-]+(?:\.[\p{L}\p{M}\p{N}-]+)+",
+    "email": rf"(?<![\w.%+{BEYOND}-])[\w.%+{BEYOND}-]++@[A-Za-z0-9{BEYOND}-]+(?:\.[A-Za-z0-9{BEYOND}-]+)+",
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)",
     # Without a digit it is more likely a name in a program, such as "Face::add".
@@ -61,7 +63,7 @@ PATTERNS = {
     "name": rf"(?<![\p{{L}}\p{{N}}_])(?:(?:(?:{TITLES})(?:\.\h?|\h))+{INITIALS}{PARTICLES}{NAME}(?:\h{INITIALS}{PARTICLES}{NAME})?|(?:{GIVEN}(?:-{NAME})?\h)+{INITIALS}{PARTICLES}{NAME})",
 }
 #: What a hit of each kind can begin with, tested first: most places in a text fail here at once.
-BEGINS = {"account": r"[A-Z]", "address": r"\d", "address6": "[0-9A-Fa-f:]", "phone": r"[\d+(]", "number": r"\d", "name": r"\p{Lu}"}
+BEGINS = {"account": r"[A-Z]", "address": r"\d", "address6": "[0-9A-Fa-f]{0,4}:[0-9A-Fa-f:]", "phone": r"[\d+(]", "number": r"\d", "name": r"\p{Lu}"}
 FOUND = "|".join(f"(?={BEGINS[k]})(?:{p})" if k in BEGINS else f"(?:{p})" for k, p in PATTERNS.items())
 #: Letters and digits that may stand for each other. Vowels stay vowels, so names can be spoken.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèùâêîôûäëïöü", "çñß", "аеиоуыэюя", "бвгджзклмнпрстфхцчш", "αεηιουω", "βγδζθκλμνξπρστφχψ", "άέήίόύώ")
