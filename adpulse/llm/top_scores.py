@@ -24,17 +24,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.llm.vector_groups import ROWS_AT_ONCE, TOP, best, extent, matrix, meet, merged, narrow, scaled, top_lists
 from adpulse.session import scratch_path
 from adpulse.sources.tables import load
 
 PARTS = 2
 SCALE = 64
-GROUP_ROWS = 4096
-QUERIES_AT_ONCE = 256
 #: Below any score: every row reaches it.
 NO_CUTOFF = -(1 << 62)
-#: Sums of products up to this are exact in double precision.
-EXACT = 1 << 53
 
 
 def scaled_vectors(table: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -44,75 +41,13 @@ def scaled_vectors(table: DataFrame, scale: int = SCALE) -> DataFrame:
     component take no part.  Of rows that share an id, one counts (equal ones are
     the same vector; otherwise the smallest).
     """
-    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    scaled = F.transform("embedding", lambda x: F.floor(F.lit(scale) * x.cast("double")))
-    return table.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).where(usable).groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min(scaled).alias("v"))
+    rows = table.select(F.col("vec_id").cast("long").alias("vec_id"), scaled(F.col("embedding"), scale).alias("v"))
+    return rows.where("vec_id IS NOT NULL AND v IS NOT NULL").groupBy("vec_id").agg(F.min("v").alias("v"))
 
 
-def _matrix(column: pa.Array, width: int, kind: type) -> np.ndarray:
-    """Vectors as rows of a matrix; shorter ones end in zeros."""
-    out = np.zeros((len(column), width), dtype=kind)
-    sizes = np.diff(column.offsets.to_numpy())
-    rows = np.repeat(np.arange(len(column)), sizes)
-    out[rows, np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = column.flatten().to_numpy()
-    return out
-
-
-def _in_groups(rows: DataFrame, queries: DataFrame, groups: int, width: int, kind: type, visit: Callable) -> DataFrame:
-    """Lets every query meet every group of rows; ``visit`` gets both as arrays and returns ``(query index, score, vec_id)``.
-
-    Returns ``(query_id, part, top)`` with a list of ``(-score, vec_id)`` for each query and group.
-    """
-    one = rows.select(F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int").alias("part"), F.lit(0).alias("asks"), "vec_id", "v", F.lit(0).cast("long").alias("cutoff"))
-    many = queries.select(F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("part"), F.lit(1).alias("asks"), "vec_id", "v", "cutoff")
-    dealt = one.unionByName(many).repartition(groups, "part").sortWithinPartitions("part", "asks")
-    pair = pa.struct([("lost", pa.int64()), ("vec_id", pa.int64())])
-    schema = pa.schema([("query_id", pa.int64()), ("part", pa.int32()), ("top", pa.list_(pair))])
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, ids, held = -1, [], []
-        for batch in batches:
-            # Runs of one group's rows or one group's queries.
-            key = batch.column("part").to_numpy().astype(np.int64) * 2 + batch.column("asks").to_numpy()
-            edges = [0, *(np.flatnonzero(np.diff(key)) + 1).tolist(), len(key)]
-            for a, b in zip(edges, edges[1:]):
-                if a == b:
-                    continue
-                run, part = batch.slice(a, b - a), int(key[a] // 2)
-                if part != now:
-                    now, ids, held = part, [], []
-                if not key[a] % 2:
-                    ids.append(run.column("vec_id").to_numpy())
-                    held.append(_matrix(run.column("v"), width, kind))
-                    continue
-                if not ids:
-                    continue
-                if len(ids) > 1:
-                    ids, held = [np.concatenate(ids)], [np.concatenate(held)]
-                for first in range(0, run.num_rows, QUERIES_AT_ONCE):
-                    some = run.slice(first, QUERIES_AT_ONCE)
-                    asked = some.column("vec_id").to_numpy()
-                    who, score, vec = visit(asked, _matrix(some.column("v"), width, kind), some.column("cutoff").to_numpy(), ids[0], held[0])
-                    ends = np.concatenate([[0], np.cumsum(np.bincount(who, minlength=len(asked)))]).astype(np.int32)
-                    lists = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays([pa.array(-score), pa.array(vec)], fields=list(pair)))
-                    yield pa.RecordBatch.from_arrays([pa.array(asked), pa.array(np.full(len(asked), part, dtype=np.int32)), lists], schema=schema)
-
-    return dealt.mapInArrow(meet, "query_id long, part int, top array<struct<lost: long, vec_id: long>>")
-
-
-def _best(who: np.ndarray, score: np.ndarray, vec: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k best entries of each query, ties to the smaller id."""
-    order = np.lexsort((vec, -score, who))
-    who, score, vec = who[order], score[order], vec[order]
-    place = np.arange(len(who)) - np.searchsorted(who, who, side="left")
-    return who[place < k], score[place < k], vec[place < k]
-
-
-def _merged(lists: DataFrame, groups: int, k: int) -> DataFrame:
-    """Each query's k best entries over all groups, merged in two steps so that no step meets them all at once."""
-    top = F.slice(F.sort_array(F.flatten(F.collect_list("top"))), 1, k).alias("top")
-    some = lists.groupBy("query_id", F.pmod("part", F.lit(int(groups**0.5) + 1)).alias("part")).agg(top)
-    return some.groupBy("query_id").agg(top)
+def exact_kind(width: int, most: int) -> type:
+    """The fastest type in which sums of ``width`` products of components up to ``most`` are exact."""
+    return np.float32 if width * most**2 < 1 << 24 else np.float64 if width * most**2 < 1 << 53 else np.int64
 
 
 def top_inner_products(table: DataFrame, queries: Column, k: int = 20, scale: int = SCALE, path: str | None = None) -> DataFrame:
@@ -126,40 +61,55 @@ def top_inner_products(table: DataFrame, queries: Column, k: int = 20, scale: in
     path = path or scratch_path(spark, "vectors")
     scaled_vectors(table, scale).write.parquet(path)
     rows = spark.read.parquet(path)
-    count, width, most = rows.agg(F.count(F.lit(1)), F.max(F.size("v")), F.max(F.greatest(F.abs(F.array_max("v")), F.abs(F.array_min("v"))))).first()
-    groups, width = max(1, -(-count // GROUP_ROWS)), max(1, width or 0)
-    kind = np.float64 if (most or 0) ** 2 * width < EXACT else np.int64
+    count, width, most = extent(rows)
+    rows = rows.withColumn("v", narrow(F.col("v"), most))
+    kind = exact_kind(width, most)
     cuts = [width * i // PARTS for i in range(PARTS + 1)]
 
-    def parts(asked: np.ndarray, q: np.ndarray, ids: np.ndarray, held: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """Scores by stretch of dimensions, and which pairs count: a query never meets itself."""
-        return [q[:, a:b] @ held[:, a:b].T for a, b in zip(cuts, cuts[1:])], asked[:, None] != ids
+    def hold(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return group["vec_id"].to_numpy(), matrix(group["v"], width, kind)
 
-    def lead(asked, q, cutoff, ids, held):
-        scores, other = parts(asked, q, ids, held)
+    def leading(scores: list[np.ndarray], other: np.ndarray, cutoff: np.ndarray) -> np.ndarray:
+        """Pairs that lead the list of one of the parts."""
         chosen = np.zeros(other.shape, dtype=bool)
-        most = min(k + 1, len(ids))
+        most = min(k + 1, other.shape[1])
         for s in scores:
             np.put_along_axis(chosen, np.argpartition(-s, most - 1, axis=1)[:, :most], True, axis=1)
-        who, at = np.nonzero(chosen & other)
-        return _best(who, sum(s[who, at] for s in scores).astype(np.int64), ids[at], k)
+        return chosen & other
 
-    def resolve(asked, q, cutoff, ids, held):
-        scores, other = parts(asked, q, ids, held)
+    def reaching(scores: list[np.ndarray], other: np.ndarray, cutoff: np.ndarray) -> np.ndarray:
+        """Pairs with a part that is high enough for the cutoff."""
         enough = np.zeros(other.shape, dtype=bool)
         for s in scores:
-            enough |= s * PARTS >= cutoff[:, None]
-        who, at = np.nonzero(enough & other)
-        total = sum(s[who, at] for s in scores).astype(np.int64)
-        reach = total >= cutoff[who]
-        return _best(who[reach], total[reach], ids[at[reach]], k)
-
+            enough |= s >= np.floor_divide(cutoff[:, None], PARTS)
+        return enough & other
+
+    def search(choose: Callable) -> Callable:
+        def visit(group: tuple[np.ndarray, np.ndarray], some: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            ids, held = group
+            asked, q = some.column("vec_id").to_numpy(), matrix(some.column("v"), width, kind)
+            cutoff = some.column("cutoff").to_numpy()
+            found = tuple(np.zeros(0, dtype=np.int64) for _ in range(3))
+            for first in range(0, len(ids), ROWS_AT_ONCE):
+                part, near = held[first : first + ROWS_AT_ONCE], ids[first : first + ROWS_AT_ONCE]
+                scores = [q[:, a:b] @ part[:, a:b].T for a, b in zip(cuts, cuts[1:])]
+                # A query never meets itself.
+                who, at = np.nonzero(choose(scores, asked[:, None] != near, cutoff))
+                total = sum(s[who, at].astype(np.int64) for s in scores)
+                reach = total >= cutoff[who]
+                found = best(*(np.concatenate(pair) for pair in zip(found, (who[reach], total[reach], near[at[reach]]))), k)
+            yield pa.RecordBatch.from_arrays([some.column("vec_id"), top_lists(*found, len(asked))], names=["query_id", "top"])
+
+        return visit
+
+    schema = f"query_id long, top {TOP}"
     asks = rows.where(queries)
-    first = _merged(_in_groups(rows, asks.withColumn("cutoff", F.lit(0).cast("long")), groups, width, kind, lead), groups, k)
+    every = F.lit(NO_CUTOFF).cast("long")
+    first = merged(meet(rows, asks.withColumn("cutoff", every), count, hold, search(leading), schema), ["query_id"], k)
     # With fewer than k other rows there is nothing to cut off.
-    cutoff = F.when(F.size("top") < k, F.lit(NO_CUTOFF)).otherwise(-F.col("top")[k - 1]["lost"])
+    cutoff = F.when(F.size("top") < k, every).otherwise(-F.col("top")[k - 1]["lost"])
     known = first.select(F.col("query_id").alias("vec_id"), cutoff.alias("cutoff"))
-    final = _merged(_in_groups(rows, asks.join(known, "vec_id"), groups, width, kind, resolve), groups, k)
+    final = merged(meet(rows, asks.join(known, "vec_id"), count, hold, search(reaching), schema), ["query_id"], k)
     return final.select("query_id", F.posexplode("top").alias("at", "hit")).select(
         "query_id", (F.col("at") + 1).cast("int").alias("rank"), F.col("hit.vec_id").alias("vec_id"), (-F.col("hit.lost")).alias("score")
     )
