@@ -15,9 +15,11 @@ from __future__ import annotations
 import codecs
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +33,14 @@ from adpulse.sources.tables import load
 SPACE = "▁"
 #: Words with the spaces before them, and line ends.
 WORDS = re.compile(rf"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+")
-#: Bytes of text to encode together, and words that a worker remembers before it starts afresh.
-BATCH_BYTES, WORDS_KEPT = 2 << 20, 300_000
+#: Bytes of text to encode together, words that a worker remembers twice over, and words to encode or check at once.
+BATCH_BYTES, WORDS_KEPT, WORDS_AT_ONCE = 2 << 20, 250_000, 4000
+#: Words of up to so many characters are encoded together; the others keep an agenda each.
+SHORT_WORD = 24
+#: The place of pairs that are no piece: after all others.
+NO_PIECE = 1 << 31
+#: Symbols for characters that are in no piece, and for parts that were joined to the one before.
+NO_SYMBOL, GAP = 0, 1
 
 #: The library writes one replacement character for each byte that isn't UTF-8.
 codecs.register_error("each byte", lambda e: ("�" * (e.end - e.start), e.end))
@@ -55,8 +63,10 @@ class PieceEncoder:
             raise ValueError("the model lacks pieces for single bytes")
         plain = [i for i in range(size) if not (lib.is_byte(i) or lib.is_control(i) or lib.is_unknown(i) or lib.is_unused(i))]
         self.pieces = {lib.id_to_piece(i): i for i in plain}
-        #: What places a pair in the agenda.
-        self.losses = {piece: -lib.get_score(i) for piece, i in self.pieces.items()}
+        #: A pair's place in the agenda: pieces with equal scores share one.
+        scores = {score: place for place, score in enumerate(sorted({lib.get_score(i) for i in plain}, reverse=True))}
+        self.places = {piece: scores[lib.get_score(i)] for piece, i in self.pieces.items()}
+        self._number_pairs()
         across = re.compile(rf"[^{SPACE}]{SPACE}|.\n|\n.", re.DOTALL)
         self.by_word = not any(map(across.search, self.pieces))
         self.decoded = [b""] * size
@@ -67,13 +77,28 @@ class PieceEncoder:
         self.decoded[lib.unk_id()] = " ⁇ ".encode()
         self.opening = {i for piece, i in self.pieces.items() if piece.startswith(SPACE)}
         self.known: dict[str, bytes] = {}
-        self.line_end = lib.encode("\n")
-
-    def word_ids(self, word: str) -> list[int]:
-        """Ids of a normalized word, by the agenda of adjacent pairs."""
-        losses, parts = self.losses, list(word)
+        self.older: dict[str, bytes] = {}
+
+    def _number_pairs(self) -> None:
+        """Numbers all symbols and lists the pairs that join to a piece, for many words at once."""
+        names = ["", "", *sorted({*self.pieces, *"".join(self.pieces)})]
+        self.symbols = {name: i for i, name in enumerate(names) if name}
+        self.symbol_ids = np.array([self.pieces.get(name, -1) for name in names])
+        number = self.symbols.get
+        pairs = sorted(
+            (a * len(names) + b, self.places[piece], self.symbols[piece])
+            for piece in self.pieces
+            for i in range(1, len(piece))
+            if (a := number(piece[:i])) and (b := number(piece[i:]))
+        )
+        self.pairs, self.pair_places, self.joined = np.array(pairs, dtype=np.int64).reshape(-1, 3).T.copy()
+
+    def merged(self, word: str) -> list[str]:
+        """The parts of a normalized word, by the agenda of adjacent pairs."""
+        parts = list(word)
+        places = self.places
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
-        agenda = [(losses[pair], i, pair) for i, pair in enumerate(map("".join, zip(parts, parts[1:]))) if pair in losses]
+        agenda = [(places[pair], i, pair) for i, pair in enumerate(map("".join, zip(parts, parts[1:]))) if pair in places]
         heapify(agenda)
         while agenda:
             _, left, pair = heappop(agenda)
@@ -85,40 +110,94 @@ class PieceEncoder:
             after[left] = end = after[right]
             if end < len(parts):
                 before[end] = left
-                if (new := pair + parts[end]) in losses:
-                    heappush(agenda, (losses[new], left, new))
+                if (new := pair + parts[end]) in places:
+                    heappush(agenda, (places[new], left, new))
             start = before[left]
-            if start >= 0 and (new := parts[start] + pair) in losses:
-                heappush(agenda, (losses[new], start, new))
-        ids: list[int] = []
-        for part in filter(None, parts):
+            if start >= 0 and (new := parts[start] + pair) in places:
+                heappush(agenda, (places[new], start, new))
+        return list(filter(None, parts))
+
+    def word_ids(self, word: str) -> array:
+        ids = array("I")
+        for part in self.merged(word):
             known = self.pieces.get(part)
-            ids += [known] if known is not None else map(self.bytes.__getitem__, part.encode())
+            if known is None:
+                ids.extend(map(self.bytes.__getitem__, part.encode()))
+            else:
+                ids.append(known)
+        return ids
+
+    def _best_first(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in the agenda of pairs of symbols, and what they join to."""
+        keys = left * len(self.symbol_ids) + right
+        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        known = self.pairs[at] == keys
+        return np.where(known, self.pair_places[at], NO_PIECE), self.joined[at]
+
+    def short_word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of many short words: in each step, every word joins the first pair in its own agenda."""
+        count, width = len(words), max(map(len, words)) + 1
+        # Every word is a row of symbols; where parts were joined, ``after`` and ``before`` skip the gap.
+        sizes = np.fromiter(map(len, words), np.int64, count)
+        parts = np.full((count, width), NO_SYMBOL)
+        parts[np.arange(width) < sizes[:, None]] = np.fromiter(map(self.symbols.get, "".join(words), repeat(NO_SYMBOL)), np.int64, int(sizes.sum()))
+        after, before = np.tile(np.arange(1, width + 1), (count, 1)), np.tile(np.arange(-1, width - 1), (count, 1))
+        place, joined = self._best_first(parts[:, :-1], parts[:, 1:])
+        rows = np.arange(count)
+        while len(rows):
+            at = place[rows].argmin(axis=1)
+            some = place[rows, at] < NO_PIECE
+            rows, at = rows[some], at[some]
+            gone = after[rows, at]
+            end = after[rows, gone]
+            parts[rows, at], parts[rows, gone] = joined[rows, at], GAP
+            after[rows, at], before[rows, end] = end, at
+            place[rows, np.minimum(gone, width - 2)] = NO_PIECE
+            place[rows, at], joined[rows, at] = self._best_first(parts[rows, at], parts[rows, end])
+            start = before[rows, at]
+            inner = start >= 0
+            r, start = rows[inner], start[inner]
+            place[r, start], joined[r, start] = self._best_first(parts[r, start], parts[r, at[inner]])
+        found = self.symbol_ids[parts].astype("<u4")
+        plain = (parts != GAP) & (np.arange(width) < sizes[:, None])
+        data, ends = found[plain].tobytes(), (4 * np.cumsum(plain.sum(axis=1))).tolist()
+        ids = [data[a:b] for a, b in zip([0, *ends], ends)]
+        # Characters without a piece become bytes.
+        for i in np.flatnonzero((plain & (self.symbol_ids[parts] < 0)).any(axis=1)).tolist():
+            ids[i] = self.word_ids(words[i]).tobytes()
         return ids
 
     def learn(self, words: list[str]) -> None:
         """Encodes new words and compares them with the library's ids."""
-        if len(self.known) + len(words) > WORDS_KEPT:
-            self.known.clear()
-        # After a line's end a word keeps its form, with or without a space before it.
-        checked = self.library.encode(["\n" + w.replace(SPACE, " ") for w in words], num_threads=1)
-        for word, want in zip(words, checked):
-            ids = self.word_ids(word)
-            if self.by_word and self.line_end + ids != want:
-                raise ValueError(f"the library encodes {word[:50]!r} in another way; is the model of the merge type?")
-            self.known[word] = np.array(ids, dtype="<u4").tobytes()
+        line_end = self.library.encode("\n")
+        begin, end = array("I", line_end).tobytes(), array("I", line_end[1:]).tobytes()
+        short = [w for w in words if len(w) <= SHORT_WORD]
+        new = [(w, self.word_ids(w).tobytes()) for w in words if len(w) > SHORT_WORD]
+        for first in range(0, len(short), WORDS_AT_ONCE):
+            some = short[first : first + WORDS_AT_ONCE]
+            new += zip(some, self.short_word_ids(some))
+        for first in range(0, len(new), WORDS_AT_ONCE):
+            some, ids = zip(*new[first : first + WORDS_AT_ONCE])
+            # At the start of a line a word keeps its form, with or without a space before it.
+            want = self.library.encode("\n" + "\n".join(some).replace(SPACE, " "))
+            if array("I", want).tobytes() != begin + end.join(ids):
+                raise ValueError(f"the library encodes some of {some[:5]} and more in another way; is the model of the merge type?")
+        self.known.update(new)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers, without begin and end."""
         normal = self.library.normalize(texts)
         if not self.by_word:
-            return [np.array(self.word_ids(t), dtype="<u4").tobytes() for t in normal]
+            return [self.word_ids(t).tobytes() for t in normal]
         words = [WORDS.findall(t) for t in normal]
         distinct = set().union(*words)
-        new = [w for w in distinct if w not in self.known]
+        new = distinct.difference(self.known)
         if len(self.known) + len(new) > WORDS_KEPT:
-            new = list(distinct)
-        self.learn(new)
+            # Of the words so far, those that still occur move on.
+            self.older, self.known, new = self.known, {}, distinct
+        again = new.intersection(self.older)
+        self.known.update((w, self.older[w]) for w in again)
+        self.learn(list(new - again))
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
     def decode(self, ids: list[int]) -> str:

@@ -17,8 +17,11 @@ def encoder():
     return piece_bpe.piece_encoder(piece_bpe.read_model())
 
 
-def test_ids_and_texts_match_the_library(encoder, monkeypatch):
+@pytest.mark.parametrize("short_word", [0, 24])
+def test_ids_and_texts_match_the_library(encoder, monkeypatch, short_word):
     monkeypatch.setattr(piece_bpe, "WORDS_KEPT", 500)
+    monkeypatch.setattr(piece_bpe, "SHORT_WORD", short_word)
+    encoder.known, encoder.older = {}, {}
     rng = random.Random(1)
     texts = ["".join(rng.choices("ab  ▁\n\r\t é日🙂<>s/x0A1' \x00theing", k=rng.randrange(30))) for _ in range(3000)]
     want = encoder.library.encode(texts)
@@ -37,8 +40,8 @@ def test_any_ids_decode_as_in_the_library(encoder):
 
 def test_a_difference_from_the_library_stops_the_job():
     encoder = piece_bpe.PieceEncoder(piece_bpe.read_model())
-    # A damaged table of scores, made up for this test.
-    encoder.losses = {piece: -loss for piece, loss in encoder.losses.items()}
+    # A damaged order of pairs, made up for this test.
+    encoder.places = {piece: -place for piece, place in encoder.places.items()}
     with pytest.raises(ValueError, match="merge type"):
         encoder.encode(["Seventeen unfamiliar woodpeckers hammered overnight, yesterday"])
 
