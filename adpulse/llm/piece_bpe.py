@@ -28,13 +28,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from adpulse.llm.arrays import text_slices
+from adpulse.llm.tokens import BATCH_BYTES, WordwiseEncoder
 from adpulse.sources.tables import load
 
 SPACE = "▁"
 #: Words with the spaces before them, and line ends.
 WORDS = re.compile(rf"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+")
-#: Bytes of text to encode together, words that a worker remembers twice over, and words to encode or check at once.
-BATCH_BYTES, WORDS_KEPT, WORDS_AT_ONCE = 2 << 20, 250_000, 4000
+#: Words to encode or check at once.
+WORDS_AT_ONCE = 4000
 #: Words of up to so many characters are encoded together; the others keep an agenda each.
 SHORT_WORD = 24
 #: The place of pairs that are no piece: after all others.
@@ -52,9 +53,12 @@ def read_model(path: str | None = None) -> bytes:
         return f.read()
 
 
-class PieceEncoder:
+class PieceEncoder(WordwiseEncoder):
     """Encodes and decodes as the library does with the same model, which must have pieces for single bytes."""
 
+    #: Spaces before a word belong to it.
+    whole = rf"(?:^|[ {SPACE}]) "
+
     def __init__(self, model: bytes) -> None:
         self.library = SentencePieceProcessor(model_proto=model)
         lib, size = self.library, self.library.get_piece_size()
@@ -68,7 +72,7 @@ class PieceEncoder:
         self.places = {piece: scores[lib.get_score(i)] for piece, i in self.pieces.items()}
         self._number_pairs()
         across = re.compile(rf"[^{SPACE}]{SPACE}|.\n|\n.", re.DOTALL)
-        self.by_word = not any(map(across.search, self.pieces))
+        self.by_word = lib.normalize("a \n b") == f"{SPACE}a{SPACE}\n{SPACE}b" and not any(map(across.search, self.pieces))
         self.decoded = [b""] * size
         for byte, i in self.bytes.items():
             self.decoded[i] = bytes([byte])
@@ -76,8 +80,6 @@ class PieceEncoder:
             self.decoded[i] = piece.replace(SPACE, " ").encode()
         self.decoded[lib.unk_id()] = " ⁇ ".encode()
         self.opening = {i for piece, i in self.pieces.items() if piece.startswith(SPACE)}
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
 
     def _number_pairs(self) -> None:
         """Numbers all symbols and lists the pairs that join to a piece, for many words at once."""
@@ -167,8 +169,8 @@ class PieceEncoder:
             ids[i] = self.word_ids(words[i]).tobytes()
         return ids
 
-    def learn(self, words: list[str]) -> None:
-        """Encodes new words and compares them with the library's ids."""
+    def encoded(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of distinct normalized words, compared with the library's."""
         line_end = self.library.encode("\n")
         begin, end = array("I", line_end).tobytes(), array("I", line_end[1:]).tobytes()
         short = [w for w in words if len(w) <= SHORT_WORD]
@@ -182,23 +184,22 @@ class PieceEncoder:
             want = self.library.encode("\n" + "\n".join(some).replace(SPACE, " "))
             if array("I", want).tobytes() != begin + end.join(ids):
                 raise ValueError(f"the library encodes some of {some[:5]} and more in another way; is the model of the merge type?")
-        self.known.update(new)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers, without begin and end."""
-        normal = self.library.normalize(texts)
-        if not self.by_word:
-            return [self.word_ids(t).tobytes() for t in normal]
-        words = [WORDS.findall(t) for t in normal]
-        distinct = set().union(*words)
-        new = distinct.difference(self.known)
-        if len(self.known) + len(new) > WORDS_KEPT:
-            # Of the words so far, those that still occur move on.
-            self.older, self.known, new = self.known, {}, distinct
-        again = new.intersection(self.older)
-        self.known.update((w, self.older[w]) for w in again)
-        self.learn(list(new - again))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        return dict(new)
+
+    def _joined(self, normal: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of normalized texts one after the other, and how many each has."""
+        words = [WORDS.findall(t) if self.by_word else [t] for t in normal]
+        known = self.encoded(list(set().union(*words)))
+        ids = [b"".join(map(known.__getitem__, w)) for w in words]
+        return np.frombuffer(b"".join(ids), dtype="<u4"), np.array([len(i) // 4 for i in ids], dtype=np.int64)
+
+    def _plain(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return self._joined(self.library.normalize(texts))
+
+    def _after_space(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        # A text's first word is encoded as if it followed a space. Only an empty text gets none.
+        ids, sizes = self._joined([w or SPACE for w in self.library.normalize(words.to_pylist())])
+        return ids, np.cumsum(sizes) - sizes, sizes
 
     def decode(self, ids: list[int]) -> str:
         """The text that ids stand for. The space before the first word is none of the text's."""
@@ -224,12 +225,20 @@ def encode_and_decode(docs: DataFrame, model: str | None = None) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(content)
-        begin, end = (np.array([i], dtype="<u4").tobytes() for i in (encoder.library.bos_id(), encoder.library.eos_id()))
+        begin, end = encoder.library.bos_id(), encoder.library.eos_id()
         for part in text_slices(batches, "text", BATCH_BYTES):
-            ids = [begin + found + end for found in encoder.encode(part.column("text").to_pylist())]
-            decoded = [encoder.decode(np.frombuffer(i, dtype="<u4").tolist()) for i in ids]
-            columns = [part.column("doc_id"), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "ids", "decoded"])
+            found, starts = encoder.encode(part.column("text"))
+            edges = starts.tolist()
+            ids = [[begin, *found[a:b].tolist(), end] for a, b in zip(edges, edges[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part.column("doc_id"),
+                    pa.array(np.diff(starts) + 2),
+                    pa.array([array("I", i).tobytes() for i in ids], pa.binary()),
+                    pa.array(map(encoder.decode, ids), pa.string()),
+                ],
+                names=["doc_id", "n_tokens", "ids", "decoded"],
+            )
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return rows.mapInArrow(encode, "doc_id long, n_tokens long, ids binary, decoded string")

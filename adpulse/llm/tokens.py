@@ -49,6 +49,8 @@ class WordwiseEncoder:
     """
 
     by_word = True
+    #: Texts that match this are encoded whole.
+    whole = SPACE_RUN
     #: Words that followed a space, their ids, and where each word's begin and how many they are.
     words = pa.array([], type=pa.string())
     ids, begins, sizes = np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int32)
@@ -84,7 +86,7 @@ class WordwiseEncoder:
         if not self.by_word or not len(texts):
             ids, sizes = self._plain(texts.to_pylist())
             return ids, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-        whole = pc.match_substring_regex(texts, SPACE_RUN)
+        whole = pc.match_substring_regex(texts, self.whole)
         lists = pc.split_pattern(pc.if_else(whole, "", texts), " ")
         starts, flat = list_starts(lists), lists.flatten()
         head_ids, head_sizes = self._plain(pc.if_else(whole, texts, flat.take(pa.array(starts[:-1]))).to_pylist())

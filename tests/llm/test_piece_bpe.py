@@ -6,10 +6,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from adpulse.llm import piece_bpe
+from adpulse.llm import piece_bpe, tokens
 
 
 @pytest.fixture(scope="module")
@@ -18,16 +19,16 @@ def encoder():
 
 
 @pytest.mark.parametrize("short_word", [0, 24])
-def test_ids_and_texts_match_the_library(encoder, monkeypatch, short_word):
-    monkeypatch.setattr(piece_bpe, "WORDS_KEPT", 500)
+def test_ids_and_texts_match_the_library(monkeypatch, short_word):
+    monkeypatch.setattr(tokens, "KNOWN_BYTES", 5000)
     monkeypatch.setattr(piece_bpe, "SHORT_WORD", short_word)
-    encoder.known, encoder.older = {}, {}
+    encoder = piece_bpe.PieceEncoder(piece_bpe.read_model())
     rng = random.Random(1)
     texts = ["".join(rng.choices("ab  ▁\n\r\t é日🙂<>s/x0A1' \x00theing", k=rng.randrange(30))) for _ in range(3000)]
     want = encoder.library.encode(texts)
     for first in range(0, len(texts), 100):
-        got = encoder.encode(texts[first : first + 100])
-        assert [np.frombuffer(i, dtype="<u4").tolist() for i in got] == want[first : first + 100]
+        ids, starts = encoder.encode(pa.array(texts[first : first + 100]))
+        assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == want[first : first + 100]
     assert [encoder.decode(ids) for ids in want] == encoder.library.decode(want)
 
 
@@ -41,9 +42,9 @@ def test_any_ids_decode_as_in_the_library(encoder):
 def test_a_difference_from_the_library_stops_the_job():
     encoder = piece_bpe.PieceEncoder(piece_bpe.read_model())
     # A damaged order of pairs, made up for this test.
-    encoder.places = {piece: -place for piece, place in encoder.places.items()}
+    encoder.pair_places = -encoder.pair_places
     with pytest.raises(ValueError, match="merge type"):
-        encoder.encode(["Seventeen unfamiliar woodpeckers hammered overnight, yesterday"])
+        encoder.encode(pa.array(["Seventeen unfamiliar woodpeckers hammered overnight, yesterday"]))
 
 
 def test_documents_with_odd_texts(spark, encoder):
