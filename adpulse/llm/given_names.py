@@ -48,6 +48,16 @@ GIVEN_NAMES = {
     "greek male": "Αθανάσιος Αλέξανδρος Ανδρέας Αντώνης Απόστολος Βασίλης Γιάννης Γιώργος Δημήτρης Ευάγγελος Ηλίας Θανάσης Θεόδωρος Ιωάννης Κώστας Κωνσταντίνος Μανώλης Μιχάλης Νίκος Νικόλαος Παναγιώτης Παύλος Πέτρος Σπύρος Σταύρος Στέφανος Σωτήρης Χρήστος",
     "greek female": "Αγγελική Αικατερίνη Αλεξάνδρα Αναστασία Άννα Βασιλική Βασιλεία Γεωργία Δέσποινα Δήμητρα Ειρήνη Ελένη Ελευθερία Ευαγγελία Ευτυχία Ζωή Θεοδώρα Ιωάννα Κατερίνα Κωνσταντίνα Μαρία Παναγιώτα Παρασκευή Σοφία Σταυρούλα Φωτεινή Χριστίνα",
 }
+#: Capitalised words that may follow a title or given name without being a surname, as in "Diego County" or "I Miss You".
+NO_SURNAMES = """
+    A An And Are As At Be But By Can For From Had Has He Her Him His How I If In Is It Its Me My No Not Of On Or Our She So That The Them Then There They This To Us Was We What When Where Who Why Will With You Your
+    Avenue Bay Beach Boulevard Bridge Castle Cathedral Church City College County Court District Drive Field Hospital Hotel International Island Islands Lake Library Mountain Museum National Park Province River Road School Square State Station Street Theatre
+    Tower Town University Valley Village Monday Tuesday Wednesday Thursday Friday Saturday Sunday January February March April May June July August September October November December
+    Alaska Arizona California Colorado Florida Georgia Illinois Louisiana Massachusetts Michigan Minnesota Nebraska Nevada Ohio Oklahoma Oregon Pennsylvania Tennessee Texas Utah Wisconsin
+    Argentina Australia Brazil Canada Chile Colombia Cuba England Europe Germany Italy Mexico Peru Spain
+    Der Die Das Und Ist Le Les Et Est El Los Las Es"""
+#: Words before a given name that make it the name of a place.
+PLACES = "San Santa Santo São Sankt Saint Sainte St St. Ste Fort Port Mount Lake Cape New North South East West Puerto"
 #: In lower case, each name once in a list.
 LISTS = {k: list(dict.fromkeys(names.lower().split())) for k, names in GIVEN_NAMES.items()}
 
@@ -64,3 +74,5 @@ def any_of(words: list[str]) -> str:
 
 
 GIVEN = any_of(" ".join(GIVEN_NAMES.values()).split())
+NO_SURNAME = any_of(NO_SURNAMES.split())
+PLACE = "|".join(map(re.escape, PLACES.split()))

@@ -292,6 +292,39 @@ def test_surrogates_cover_titles_initials_and_further_mentions(spark):
     assert new[4].startswith("Herr Prof. Dr. von ") and len(set(new[6].replace(",", "").split()[1:])) == 1
 
 
+def test_surrogates_leave_places_sentences_and_plain_numbers_alone(spark):
+    texts = [
+        "San Diego County is large. The County has parks.", "Austin Texas is hot. Texas is big.", "I Miss You. You know that You do.", "San Diego Padres",
+        "ISBN 978-3-16-148410-0, ISBN 9783161484100, ISBN: 3161484100", "At 1700000000123 ms", "7800000000 people and 612345678 birds", "Pi is 3.14159265358979",
+    ]
+    assert replaced(spark, texts) == texts
+
+
+def test_surrogates_survive_endless_repeats(spark):
+    # Junk as it occurs in crawled pages, and made-up names.
+    texts = ["John " * 100_000, "Mr A" + "b" * 100_000, "a@b" + ".c" * 100_000, "Mr " * 100_000, "J." * 100_000, "Mr " + "de " * 100_000 + "X", "Call John Smith"]
+    new = replaced(spark, texts)
+    assert [len(t.split()) for t in new] == [len(t.split()) for t in texts]
+    assert "John" not in new[0] and "bbb" not in new[1] and new[2] != texts[2] and new[-1].startswith("Call ") and "Smith" not in new[-1]
+
+
+def test_numbers_keep_their_network_and_valid_codes(spark):
+    # Made-up numbers.
+    cards, phones = [f"4{i:03d} 1111 2222 3333" for i in range(40)], [f"(2{i:02d}) 555-3824" for i in range(40)]
+    new = replaced(spark, cards + phones)
+    assert all(t[0] == "4" and t != old for t, old in zip(new, cards))
+    assert all(t[1] in "23456789" and t[6] in "23456789" for t in new[40:]) and len(set(new)) == 80
+
+
+def test_the_key_comes_from_the_session_or_is_new(spark):
+    assert surrogates.secret_key(spark) != surrogates.secret_key(spark)
+    spark.conf.set("spark.adpulse.surrogates.key", "made up")
+    try:
+        assert surrogates.secret_key(spark) == "made up"
+    finally:
+        spark.conf.unset("spark.adpulse.surrogates.key")
+
+
 def test_given_names_keep_gender_and_script(spark):
     # Made-up people.
     people = {"John": "latin male", "Carmen": "latin female", "Jean-Pierre": "latin male", "Сергей": "cyrillic male", "Ελένη": "greek female"}
