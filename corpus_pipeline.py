@@ -14,7 +14,7 @@ from adpulse.llm.packing import pack_documents
 from adpulse.llm.quality_rules import keep_good, train_rules
 from adpulse.llm.simhash import keep_one_of_each
 from adpulse.llm.subwords import keep_likely_good, train_quality
-from adpulse.llm.surrogates import replace_personal_data
+from adpulse.llm.surrogates import replace_personal_data, secret_key
 from adpulse.session import scratch_path
 from adpulse.sources.tables import load
 
@@ -34,9 +34,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
     return keep_one_of_each(docs)
 
 
-def personal_data(spark: SparkSession, docs: DataFrame, base: str, key: str = "replace-in-production") -> DataFrame:
-    """All documents, with surrogates for personal data; pass a secret ``key`` of your own."""
-    return replace_personal_data(docs, key)
+def personal_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """All documents, with surrogates for personal data by the session's secret key."""
+    return replace_personal_data(docs, secret_key(spark))
 
 
 def packing(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
