@@ -50,7 +50,7 @@ SERVICE_RULES = (
     Rule("slack", r"\bxox[abeoprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"\bAIza[A-Za-z0-9_-]{35}"),
     Rule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
-    Rule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
+    Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
     Rule("url_login", r"\b[a-z][a-z0-9+.-]{1,20}://[^\s:/@]*:[^\s/@]{3,}@"),
 )
 RULES = BASE_RULES + SERVICE_RULES
