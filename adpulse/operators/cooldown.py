@@ -3,7 +3,7 @@ seconds after the user's last *kept* click.
 
 The rule is sequential (each decision depends on the last kept click), so a
 plain ``lag`` is wrong: for times 0, 600, 1200 the answer is 0 and 1200.  It is
-computed in three distributed steps that never gather a user's clicks in one
+computed in four distributed steps that never gather a user's clicks in one
 place:
 
 1. **Buckets.**  Clicks fall into buckets ``floor(time / gap)``.  Two clicks of
@@ -15,11 +15,14 @@ place:
    the buckets that start a burst (first time more than ``gap`` after the
    previous bucket's last time) and carries the start time forward as the
    burst id.  Rows get their burst id by joining on (user, bucket).
-3. **Fold.**  Rows are partitioned by (user, burst) and sorted; an
+3. **Fold.**  The distinct times of each (user, burst) are sorted; an
    Arrow-batched pass walks each burst, jumping with a binary search from
-   one kept click to the first click more than ``gap`` later.  Only the group
+   one kept time to the first one more than ``gap`` later.  Only the group
    key and the last kept time carry over between batches, so memory does not
-   grow with a burst, and a hot user's bursts spread over many tasks.
+   grow with a burst, and a hot user's bursts spread over many tasks.  Even a
+   burst without end has one narrow row a second at most, whatever its clicks.
+4. **Clicks.**  The kept times select their clicks, and the first of each
+   second stays, found by an aggregation that combines map-side.
 
 Clicks with NULL time sort first: only the user's first one is kept, and
 the user's first timed click is always kept.
@@ -143,7 +146,6 @@ def cooldown(
     """
     cols = df.columns
     user_key = F.struct(*[F.col(c) for c in user])
-    order = _order_cols([time_col, *tie_break])
 
     # NULL-time rows: only a group's very first row can be kept.
     untimed = df.where(F.col(time_col).isNull())
@@ -154,14 +156,18 @@ def cooldown(
         .select(*cols)
     )
 
-    with_burst = with_bursts(df, gap, user, time_col)
-
-    # Step 3: fold each burst in order.
+    # Of clicks in the same second at most one is kept, so the fold needs each user's times alone.
+    # However many clicks a user has, there are no more of these than seconds in the log.
+    times = with_bursts(df.select(*user, time_col).distinct(), gap, user, time_col)
     flat_user = [F.col(_USER)[c].alias(f"__u{i}") for i, c in enumerate(user)]
-    staged = with_burst.select(*cols, *flat_user, _BURST)
+    staged = times.select(_USER, time_col, *flat_user, _BURST)
     group_cols = [f"__u{i}" for i in range(len(user))] + [_BURST]
     ordered = staged.repartition(*[F.col(c) for c in group_cols]).sortWithinPartitions(
-        *[F.col(c).asc_nulls_first() for c in group_cols], *order
+        *[F.col(c).asc_nulls_first() for c in group_cols], time_col
     )
-    kept = ordered.mapInArrow(_fold_bursts(gap, group_cols, time_col), staged.schema)
-    return kept.select(*cols).unionByName(first_untimed)
+    kept = ordered.mapInArrow(_fold_bursts(gap, group_cols, time_col), staged.schema).select(_USER, time_col)
+
+    # The first click of each kept second, in full.
+    clicks = df.where(F.col(time_col).isNotNull()).withColumn(_USER, user_key).join(kept, [_USER, time_col])
+    first = clicks.groupBy(_USER, time_col).agg(F.min_by(F.struct(*cols), F.struct(*tie_break)).alias("__click"))
+    return first.select("__click.*").unionByName(first_untimed)

@@ -24,6 +24,7 @@ from adpulse.functions.columns import (
 from adpulse.operators.joins import null_safe_anti_join
 from adpulse.operators.upsert import read_if_exists
 from adpulse.session import source_path
+from adpulse.sources.streams import file_stream, run_available
 from adpulse.sources.tables import LOG_SCHEMA, PAGE_VIEW_COLUMNS, PAGE_VIEW_SCHEMA, load, table_path
 
 EXAMPLE_WIDGETS = ("bd_000_000000", "ad_000_000001")
@@ -289,7 +290,7 @@ def ingest_pageviews(
         stored = existing.select("_id", "month", "hour").join(touched, ["month", "hour"], "left_semi")
         filed = filed.join(stored, ["_id", "month", "hour"], "left_anti")
     filed.hint("rebalance", "month", "hour").write.mode("append").partitionBy("month", "hour").parquet(log_path)
-    untimed = raw.where(F.col("time").isNull())
+    untimed = distinct_documents(raw.where(F.col("time").isNull()))
     held = read_if_exists(spark, quarantine_path, schema=PAGE_VIEW_SCHEMA)
     if held is not None:
         untimed = null_safe_anti_join(untimed, held, ["_id"])
@@ -297,17 +298,32 @@ def ingest_pageviews(
     return read_log(spark, log_path), spark.read.schema(PAGE_VIEW_SCHEMA).parquet(quarantine_path)
 
 
+def ingest_new_files(spark: SparkSession, base: str, log_path: str) -> None:
+    """File the page views of files under ``base`` that arrived since the last call into the log.
+
+    A checkpoint beside the log remembers the files.  If a run stops half-way, the next
+    one takes the same files again, and documents that are already stored are skipped.
+    """
+
+    def file(batch: DataFrame, batch_id: int) -> None:
+        ingest_pageviews(spark, batch, log_path, log_path + "_quarantine")
+
+    views = file_stream(spark, base, PAGE_VIEW_SCHEMA, "page_views.parquet")
+    run_available(views.writeStream.foreachBatch(file), log_path + "_progress")
+
+
 def pageview_hour_ingest(spark: SparkSession, base: str, log_path: str | None = None) -> DataFrame:
-    """Ingest the raw page views into the hour-partitioned log; return the stored rows."""
+    """File new raw page views into the hour-partitioned log; return all stored rows."""
     log_path = log_path or pageview_log_path(spark, base)
-    stored, _ = ingest_pageviews(spark, _views(spark, base), log_path, log_path + "_quarantine")
-    return stored.select(*PAGE_VIEW_COLUMNS, "month", "hour")
+    ingest_new_files(spark, base, log_path)
+    stored = read_log(spark, log_path)
+    return spark.createDataFrame([], LOG_SCHEMA) if stored is None else stored.select(*PAGE_VIEW_COLUMNS, "month", "hour")
 
 
 def ensure_log(spark: SparkSession, base: str) -> str:
     """The default hour-partitioned log of ``base``, with raw views that arrived since filed first."""
     log_path = pageview_log_path(spark, base)
-    pageview_hour_ingest(spark, base, log_path)
+    ingest_new_files(spark, base, log_path)
     return log_path
 
 
@@ -327,8 +343,7 @@ def hour_range(log: DataFrame, start: int, end: int) -> DataFrame:
 def hour_range_scan(spark: SparkSession, base: str, start: int, end: int, log_path: str | None = None) -> DataFrame:
     """Read ``[start, end)`` from the hour-partitioned log, filing new raw views first."""
     log_path = log_path or pageview_log_path(spark, base)
-    pageview_hour_ingest(spark, base, log_path)
-    return hour_range(read_log(spark, log_path), start, end).select("_id", "widgetId", "time", "delayed", "section")
+    return hour_range(pageview_hour_ingest(spark, base, log_path), start, end).select("_id", "widgetId", "time", "delayed", "section")
 
 
 # ---------------------------------------------------------------- export

@@ -179,3 +179,13 @@ def test_one_cleaning_job_leaves_the_other_result_readable(spark, sf0001):
     cleaned = ia.click_cleaning(spark, sf0001)
     ia.cleaning_funnel(spark, sf0001).collect()
     assert cleaned.count() > 0
+
+
+def test_a_burst_without_end_folds_one_row_a_second(spark):
+    # 40,000 clicks of one user without a pause, twenty in every second.
+    rows = spark.range(40_000).selectExpr("'a' AS remoteAddr", "'u' AS uid", "1000 + id div 20 AS time", "'w' AS widgetId", "lpad(id, 6, '0') AS kinesisId")
+    kept = sorted((r["time"], r["kinesisId"]) for r in cooldown(rows).collect())
+    assert kept == [(1000, "000000"), (2001, "020020")]
+    plan = cooldown(rows)._jdf.queryExecution().optimizedPlan().toString()
+    fold = plan[plan.index("MapInArrow") :].split("\n\n")[0]
+    assert "kinesisId" not in fold.split("Aggregate")[0]

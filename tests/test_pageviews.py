@@ -144,3 +144,30 @@ def test_log_and_quarantine_take_views_that_arrive_later(spark, sf0001, tmp_path
         stored, held = pv.ingest_pageviews(spark, part.withColumn("time", untimed), log, bad)
     want = raw.select(untimed.isNull().alias("bad")).groupBy("bad").count().collect()
     assert {r["bad"]: r["count"] for r in want} == {False: stored.count(), True: held.count()}
+
+
+def test_a_second_ingest_reads_only_new_files(spark, sf0001, tmp_path, monkeypatch):
+    views = spark.read.parquet(f"{sf0001}/page_views.parquet")
+    folder, log, seen = tmp_path / "tables", str(tmp_path / "log"), []
+    ingest = pv.ingest_pageviews
+
+    def counted(spark, batch, *paths):
+        seen.append(batch.count())
+        return ingest(spark, batch, *paths)
+
+    monkeypatch.setattr(pv, "ingest_pageviews", counted)
+    first, later = views.where("time % 2 = 0"), views.where("time % 2 = 1").limit(50)
+    first.write.parquet(str(folder / "page_views.parquet"))
+    n = pv.pageview_hour_ingest(spark, str(folder), log).count()
+    assert n == first.distinct().count() and sum(seen) == first.count()
+    seen.clear()
+    assert pv.pageview_hour_ingest(spark, str(folder), log).count() == n and not seen
+    later.write.mode("append").parquet(str(folder / "page_views.parquet"))
+    assert pv.pageview_hour_ingest(spark, str(folder), log).count() == n + later.distinct().count()
+    assert sum(seen) == later.count()
+
+
+def test_repeated_views_without_a_time_are_held_once(spark, sf0001, tmp_path):
+    one = spark.read.parquet(f"{sf0001}/page_views.parquet").limit(1).withColumn("time", F.lit(None).cast("long"))
+    _, held = pv.ingest_pageviews(spark, one.union(one), str(tmp_path / "log"), str(tmp_path / "held"))
+    assert held.count() == 1

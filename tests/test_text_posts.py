@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import duckdb
 import pytest
+from pyspark.ml import PipelineModel
 from duck import duck_rows
 from pyspark.sql import functions as F
 
@@ -166,3 +167,17 @@ def test_classifier_quality_and_scoring(spark, sf001):
     per_text = scored.groupBy("Text").agg(F.countDistinct("probability").alias("k"))
     assert per_text.where(F.col("k") > 1).count() == 0
     assert scored.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+
+
+def test_tuning_keeps_the_best_regularization(spark, sf001, tmp_path):
+    path = str(tmp_path / "model")
+    rows = {r["regularization"]: r for r in ps.tune_text_classifier(spark, sf001, path).collect()}
+    assert set(rows) == {0.002, 0.02, 0.2}
+    best = max(rows.values(), key=lambda r: (r["auc"], r["regularization"]))
+    assert [r for r in rows.values() if r["chosen"]] == [best] and 0.5 < best["auc"] <= 1
+    assert PipelineModel.load(path).stages[-1].getRegParam() == best["regularization"]
+
+
+def test_folds_without_both_classes_do_not_count(spark):
+    posts = spark.createDataFrame([(str(i), f"word{i % 5} text", 0.0) for i in range(20)], "Id string, Text string, Label double")
+    assert ps.cross_validated_auc(posts, [0.1]) == {0.1: None}
