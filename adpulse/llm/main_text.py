@@ -46,9 +46,9 @@ BY_TAG = {"article": "article", "main": "article", "nav": "menu", "header": "hea
 NAMED = {
     word: region
     for region, words in {
-        "comments": "comment comments disqus replies respond",
-        "advert": "ad ads advert adverts advertisement advertisements advertising adsense banner sponsor sponsors sponsored promo promos promotion promoted",
-        "notice": "cookie cookies consent notice notices alert alerts popup modal gdpr newsletter subscribe disclaimer",
+        "comments": "comment comments commentlist commentform disqus replies respond",
+        "advert": "ad ads advert adverts advertisement advertisements advertising adsense banner sponsor sponsors sponsored promo promos promotion promoted taboola outbrain",
+        "notice": "onetrust cookiebot didomi usercentrics cookie cookies consent notice notices alert alerts popup modal gdpr newsletter subscribe disclaimer",
         "menu": "nav navbar navigation menu breadcrumb breadcrumbs pagination pager tabs toolbar share social",
         "sidebar": "sidebar aside related recommended widget widgets complementary",
         "footer": "footer copyright contentinfo",
@@ -59,10 +59,12 @@ NAMED = {
 }
 #: What may stand beside these words in a name, as in "cookie-box". Other words change the meaning: "has-sidebar" is no sidebar.
 BESIDE = frozenset(
-    "area article articles bar block body bottom box button buttons card container entry footer form global group header icons inner item items left link links list main message"
-    " module overlay page panel policy post posts primary region right secondary section site slot stories story text thread title top unit wrap wrapper".split()
+    "area article articles bar bg block body bottom box button buttons card container div entry footer form global google gpt group header icons inner item items left link links list main message"
+    " module overlay page panel policy post posts primary region right sdk secondary section site slot stories story text thread title top unit wrap wrapper".split()
 )
 ATTRIBUTE = re.compile(r"""([^\s"'=/>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+#: Where a name such as "cookieConsent" has its next word.
+WORD_START = re.compile(r"(?<=[a-z])(?=[A-Z])")
 UNSEEN = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.IGNORECASE)
 #: Blocks of so many words are running text, not labels.
 RUNNING = 10
@@ -120,9 +122,12 @@ def _claim(tag: str, attributes: str) -> tuple[str | None, bool]:
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "style" and UNSEEN.search(value):
             return "notice", main
+        if name == "id" and value.lower() == "header":
+            # A page has one such id, for its logo and menus. An article's own header has a class or tag.
+            return "menu", main
         if name in ("class", "id", "role"):
             main = main or name == "role" and value.lower() == "main"
-            said = said or next(filter(None, map(_named, value.lower().split())), None)
+            said = said or next(filter(None, map(_named, WORD_START.sub("-", value).lower().split())), None)
     return ("article" if main else said or BY_TAG.get(tag)), main
 
 

@@ -157,6 +157,17 @@ def test_main_text_survives_ordinary_wrappers(wrapper):
     assert main_text.main_texts([page]) == ["A headline\nThis is the text."]
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    ['div id="header"', 'ol class="commentlist"', 'div id="onetrust-banner-sdk"', 'div class="cookieConsent"', 'div id="google_ads_1"', 'div id="div-gpt-ad-42"', 'div class="siteFooter"'],
+)
+def test_common_wrappers_are_left_out_before_and_in_the_article(wrapper):
+    # A made-up page.
+    part = f"<{wrapper}><p>These are some words that nobody wants to read in an article at all.</p></{wrapper.split()[0]}>"
+    page = f"<body>{part}<article><h2>A headline</h2><p>This is the text.</p>{part}<p>More of the text.</p></article>{part}"
+    assert main_text.main_texts([page]) == ["A headline\nThis is the text.\nMore of the text."]
+
+
 def test_forms_and_hidden_parts_are_no_main_text():
     # Made-up pages.
     text = "A page-wide form may hold nothing but plain parts with running text."
