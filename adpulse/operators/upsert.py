@@ -118,6 +118,25 @@ def upsert_partitions(
     remove_own_folder(spark, staged_updates)
 
 
+def append_new(
+    spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str], partition_cols: Sequence[str]
+) -> None:
+    """Append the rows whose key the table at ``path`` doesn't hold yet, one row for each key.
+
+    Copies of a row must fall into the same partition, so only the partitions that
+    ``rows`` touch are searched, however large the table is.  ``partition_cols`` must not
+    be NULL.  Appending the same rows again adds nothing.
+    """
+    rows = rows.dropDuplicates(list(keys))
+    existing = read_if_exists(spark, path, schema=rows.schema)
+    if existing is not None:
+        # One row for each touched partition, so broadcasting is safe.
+        touched = F.broadcast(rows.select(*partition_cols).distinct())
+        stored = existing.join(touched, list(partition_cols), "left_semi")
+        rows = null_safe_anti_join(rows, stored, keys)
+    rows.hint("rebalance", *partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
+
+
 def replace_table(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Overwrite the table at ``path`` with ``df`` and return it read back.
 
