@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 #: Parameters of glibc's ``mallopt``.
@@ -32,7 +32,7 @@ def keep_freed_memory() -> None:
     tune = getattr(ctypes.CDLL(None), "mallopt", None)
     if tune is not None:
         tune(MMAP_THRESHOLD, 1 << 30)
-        tune(TRIM_THRESHOLD, 128 << 20)
+        tune(TRIM_THRESHOLD, 64 << 20)
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
