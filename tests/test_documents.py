@@ -110,4 +110,7 @@ def test_csv_keeps_spaces_quotes_and_line_breaks(spark, tmp_path):
     # Made-up fields for the test.
     rows = [(1, " pad "), (2, "two\nlines"), (3, 'a "quoted", field'), (4, None)]
     write_csv(spark.createDataFrame(rows, "id int, note string"), str(tmp_path / "csv"))
-    assert sorted(map(tuple, read_csv_inferred(spark, str(tmp_path / "csv")).collect())) == rows
+    assert sorted(map(tuple, read_csv_inferred(spark, str(tmp_path / "csv"), line_breaks=True).collect())) == rows
+    plain = [r for r in rows if r[0] != 2]
+    write_csv(spark.createDataFrame(plain, "id int, note string"), str(tmp_path / "plain"))
+    assert sorted(map(tuple, read_csv_inferred(spark, str(tmp_path / "plain")).collect())) == plain
