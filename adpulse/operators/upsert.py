@@ -135,17 +135,3 @@ def append_new(
         stored = existing.join(touched, list(partition_cols), "left_semi")
         rows = null_safe_anti_join(rows, stored, keys)
     rows.hint("rebalance", *partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
-
-
-def replace_table(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Overwrite the table at ``path`` with ``df`` and return it read back.
-
-    Writing goes through a staging folder, so ``df`` may itself be derived from
-    the table being replaced.
-    """
-    staging = scratch_path(spark, "replace")
-    df.write.mode("overwrite").format(fmt).save(staging)
-    staged = spark.read.schema(df.schema).format(fmt).load(staging)
-    staged.write.mode("overwrite").format(fmt).save(path)
-    remove_own_folder(spark, staging)
-    return spark.read.schema(df.schema).format(fmt).load(path)

@@ -52,6 +52,27 @@ def test_set_field_is_idempotent(spark):
     assert got["2"] == ("2", "Bo", 4, "blue", 11)
 
 
+def test_stored_field_update_rewrites_changed_buckets_alone(spark, tmp_path):
+    path = str(tmp_path / "people")
+    people = [(str(i), f"name {i}", "teal" if i == 5 else None) for i in range(200)]
+    pf.store_collection(spark.createDataFrame(people, "_id string, name string, color string"), path, buckets=16)
+
+    def files():
+        return {p.relative_to(path) for p in (tmp_path / "people").rglob("*.parquet")}
+
+    before = files()
+    ids = spark.createDataFrame([("3",), ("3",), ("5",), ("new",), (None,)], "_id string")
+    pf.set_stored_field(spark, path, ids, "color", "teal")
+    after = files()
+    touched = {f.parts[0] for f in before ^ after}
+    assert 1 <= len(touched) <= 2 and {f for f in before if f.parts[0] not in touched} <= after
+    want = {(i, n, "teal" if i == "3" else c) for i, n, c in people} | {("new", None, "teal")}
+    got = [tuple(r) for r in pf.read_collection(spark, path).collect()]
+    assert len(got) == 201 and set(got) == want
+    pf.set_stored_field(spark, path, ids, "color", "teal")
+    assert files() == after
+
+
 def test_latest_versions(spark):
     df = spark.createDataFrame([("1", "old", 1), ("1", "new", 2), ("2", "x", 5)], "_id string, name string, updated bigint")
     got = {r["_id"]: r["name"] for r in pf.latest_versions(df).collect()}
