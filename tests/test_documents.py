@@ -4,6 +4,7 @@ import pytest
 from duck import duck_rows
 from pyspark.sql import functions as F
 
+from adpulse.plans import documents as dc
 from adpulse.plans import libsvm as sv
 from adpulse.plans import members as mb
 from adpulse.plans import profiles as pf
@@ -13,6 +14,8 @@ CASES = [
     (pf.read_profile_json, pf.READ_PROFILE_JSON_SQL),
     (pf.favorite_colors_parquet, pf.FAVORITE_COLORS_PARQUET_SQL),
     (pf.profile_id_document_pairs, pf.PROFILE_ID_DOCUMENT_PAIRS_SQL),
+    (dc.document_field_kinds, dc.DOCUMENT_FIELD_KINDS_SQL),
+    (dc.profiles_by_state, dc.PROFILES_BY_STATE_SQL),
     (mb.read_member_lines_typed, mb.READ_MEMBER_LINES_TYPED_SQL),
     (mb.read_member_lines_schema, mb.READ_MEMBER_LINES_SCHEMA_SQL),
     (mb.teenagers_sql, mb.TEENAGERS_REFERENCE_SQL),
@@ -73,6 +76,27 @@ def test_stored_field_update_rewrites_changed_buckets_alone(spark, tmp_path):
     assert files() == after
 
 
+def test_stored_documents_parse_new_files_alone(spark, tmp_path):
+    # Made-up documents for the test: one isn't whole, one isn't an object.
+    base, path = tmp_path / "in", str(tmp_path / "store")
+    table = str(base / "profile_docs.parquet")
+
+    def arrive(*lines):
+        spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.mode("append").parquet(table)
+
+    arrive('{"_id": "a", "age": 3}', '{"_id": "b", "age": "3", "tags": [1]}', '{"_id": "c"', "[1]", None, "{}")
+    first = dc.store_new_documents(spark, str(base), path)
+    assert first.count() == 6 and {r.unread for r in first.where("document IS NULL").collect()} == {'{"_id": "c"', "[1]", None}
+    kinds = {tuple(r) for r in dc.field_kinds(first.where("document IS NOT NULL")).collect()}
+    assert kinds == {("_id", "text", 2), ("age", "number", 1), ("age", "text", 1), ("tags", "array", 1)}
+    before = {p.name for p in (tmp_path / "store").glob("*.parquet")}
+    arrive('{"_id": "d", "age": null, "on": true}')
+    again = dc.store_new_documents(spark, str(base), path)
+    new = {p.name for p in (tmp_path / "store").glob("*.parquet")}
+    assert again.count() == 7 and before < new and len(new - before) == 1
+    assert dc.store_new_documents(spark, str(base), path).count() == 7
+
+
 def test_latest_versions(spark):
     df = spark.createDataFrame([("1", "old", 1), ("1", "new", 2), ("2", "x", 5)], "_id string, name string, updated bigint")
     got = {r["_id"]: r["name"] for r in pf.latest_versions(df).collect()}
