@@ -171,3 +171,18 @@ def test_repeated_views_without_a_time_are_held_once(spark, sf0001, tmp_path):
     one = spark.read.parquet(f"{sf0001}/page_views.parquet").limit(1).withColumn("time", F.lit(None).cast("long"))
     _, held = pv.ingest_pageviews(spark, one.union(one), str(tmp_path / "log"), str(tmp_path / "held"))
     assert held.count() == 1
+
+
+def test_filing_moves_documents_once(spark, tmp_path):
+    """Made-up documents in two hours, some stored twice."""
+    rows = [(f"d{i}", 1462057200 + 3600 * (i % 2), "u" * i) for i in [*range(20), *range(5)]]
+    views = spark.createDataFrame(rows, "_id string, time long, url string")
+    for name in set(pv.PAGE_VIEW_COLUMNS) - set(views.columns):
+        views = views.withColumn(name, F.lit(None).cast(pv.LOG_SCHEMA[name].dataType))
+    filed = views.select("*", F.lit("2016-04").alias("month"), F.col("time").alias("hour"))
+    dealt = pv.documents_by_hour(filed)
+    assert dealt._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    log = str(tmp_path / "log")
+    for _ in range(2):
+        stored, _ = pv.ingest_pageviews(spark, views, log, log + "_quarantine")
+        assert sorted((r["_id"], r["time"], r["url"]) for r in stored.collect()) == sorted(set(rows))
