interaction_sessions: total each session in one pass over its interactions

Symptom: the query shuffled more than twice the size of its input, because interactions that had met their session were grouped three times and joined again to find what came before the first click-through.
Evidence: on 271,000 interactions (38 MB) the plan had 7 joins and 28 shuffles, and wrote 83 MB and read 119 MB of shuffled data.
Fix: the small table that tells where each session starts now also carries the time of its first click-through, so one join and one aggregation give all figures. No table is marked for broadcast.
Effect: at 1 GB of input CPU 287 -> 220 s, shuffle 1.02 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.07 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 359 -> 115 MB; at 6 GB of input CPU 871 -> 398 s, shuffle 6.15 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.44 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 495 -> 403 MB; with hot keys, at 1 GB of input CPU 298 -> 165 s, shuffle 1.09 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.08 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 363 -> 117 MB.

@@ -47,6 +47,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _USER = "__user"
 _BUCKET = "__bucket"
 _BURST = "__burst"
+_FLAGGED = "__flagged"
 
 
 def _order_cols(order: Sequence[str]) -> list[Column]:
@@ -106,28 +107,36 @@ def _fold_bursts(gap: int, group_cols: Sequence[str], time_col: str):
 
 
 def with_bursts(
-    df: DataFrame, gap: int = 1000, user: Sequence[str] = ("remoteAddr", "uid"), time_col: str = "time"
+    df: DataFrame,
+    gap: int = 1000,
+    user: Sequence[str] = ("remoteAddr", "uid"),
+    time_col: str = "time",
+    flag: str | None = None,
 ) -> DataFrame:
     """Rows with non-null time, plus ``__user`` and ``__burst``: the start time
     of the burst the row belongs to (a burst starts after a pause over ``gap``).
 
+    With the name of a boolean column as ``flag``, ``__flagged`` is the time of the
+    burst's first row where it is true, or NULL.
+
     Computed from one row per (user, bucket of ``gap`` seconds), so no step
     holds a user's rows together.
     """
     user_key = F.struct(*[F.col(c) for c in user])
     timed = df.where(F.col(time_col).isNotNull()).withColumn(_USER, user_key)
     timed = timed.withColumn(_BUCKET, F.floor(F.col(time_col) / F.lit(gap)).cast("long"))
-    buckets = timed.groupBy(_USER, _BUCKET).agg(F.min(time_col).alias("__first"), F.max(time_col).alias("__last"))
+    flagged = [] if flag is None else [F.min(F.when(F.col(flag), F.col(time_col))).alias(_FLAGGED)]
+    buckets = timed.groupBy(_USER, _BUCKET).agg(F.min(time_col).alias("__first"), F.max(time_col).alias("__last"), *flagged)
     by_user = Window.partitionBy(_USER).orderBy(_BUCKET)
     prev_last = F.lag("__last").over(by_user)
     starts = buckets.withColumn(
         "__start", F.when(prev_last.isNull() | ((F.col("__first") - prev_last) > F.lit(gap)), F.col("__first"))
     )
-    bursts = starts.select(
-        _USER,
-        _BUCKET,
-        F.max("__start").over(by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(_BURST),
-    )
+    bursts = starts.withColumn(
+        _BURST, F.max("__start").over(by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ).drop("__first", "__last", "__start")
+    if flag is not None:
+        bursts = bursts.withColumn(_FLAGGED, F.min(_FLAGGED).over(Window.partitionBy(_USER, _BURST)))
     return timed.join(bursts, [_USER, _BUCKET])
 
 

@@ -104,23 +104,16 @@ def widget_engagement(spark: SparkSession, base: str) -> DataFrame:
 def interaction_sessions(spark: SparkSession, base: str, pause: int = SESSION_PAUSE) -> DataFrame:
     """Each user's interactions in sessions that a pause over ``pause`` seconds ends."""
     rows = load(spark, base, "interactions").select("kinesisId", "remoteAddr", "uid", "time", "widgetId", F.coalesce(is_click_through(), F.lit(False)).alias("click"))
-    held = with_bursts(rows.distinct(), pause)
-    # One row a session and second: a long session never meets in one task.
-    seconds = held.groupBy("__user", "__burst", "time").agg(F.count(F.lit(1)).alias("n"), F.count_if("click").alias("clicks"))
-    sessions = seconds.groupBy("__user", "__burst").agg(
-        F.max("time").alias("session_end"), F.sum("n").alias("interactions"), F.sum("clicks").alias("clicks"), F.min(F.when(F.col("clicks") > 0, F.col("time"))).alias("__click")
-    )
-    widgets = held.groupBy("__user", "__burst").agg(F.countDistinct("widgetId").alias("widgets"))
-    before = (
-        seconds.join(sessions.select("__user", "__burst", "__click"), ["__user", "__burst"])
-        .groupBy("__user", "__burst")
-        .agg(F.sum(F.when(F.col("__click").isNotNull(), F.when(F.col("time") < F.col("__click"), F.col("n")).otherwise(0))).alias("before_click"))
-    )
-    return (
-        sessions.join(widgets, ["__user", "__burst"])
-        .join(before, ["__user", "__burst"])
-        .select("__user.remoteAddr", "__user.uid", F.col("__burst").alias("session_start"), "session_end", "interactions", "widgets", "clicks", "before_click")
+    held = with_bursts(rows.distinct(), pause, flag="click")
+    before = F.count_if(F.col("time") < F.col("__flagged"))
+    sessions = held.groupBy("__user", "__burst").agg(
+        F.max("time").alias("session_end"),
+        F.count(F.lit(1)).alias("interactions"),
+        F.countDistinct("widgetId").alias("widgets"),
+        F.count_if("click").alias("clicks"),
+        F.when(F.min("__flagged").isNotNull(), before).alias("before_click"),
     )
+    return sessions.select("__user.remoteAddr", "__user.uid", F.col("__burst").alias("session_start"), "session_end", "interactions", "widgets", "clicks", "before_click")
 
 
 def sales_report(spark: SparkSession, base: str) -> DataFrame:

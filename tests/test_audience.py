@@ -41,3 +41,26 @@ def test_site_of_addresses(spark):
     df = spark.createDataFrame([(k,) for k in cases], "a string")
     assert dict(df.select("a", au.site_of("a")).collect()) == cases
     assert df.where(F.col("a") == "none").select(au.site_of("a").isNull()).first()[0]
+
+
+def test_sessions_of_odd_rows(spark, tmp_path):
+    # Made-up interactions for the test: (id, address, user, second, widget, trigger, click-through flag).
+    rows = [
+        ("1", "a", "u", 0, "w", "view", None), ("2", "a", "u", 1800, "w", "click", True), ("3", "a", "u", 1800, None, "view", True),
+        ("4", "a", "u", 3601, "v", "click", True), ("4", "a", "u", 3601, "v", "click", True), ("5", "a", "u", 3600, "v", "Click", True),
+        ("6", "a", "u", 9000, None, "click", None), ("7", "a", "u", None, "w", "click", True), ("8", None, "u", -5, "w", "click", False),
+        ("9", None, "u", 5, "x", "click", True), ("10", None, None, 7, "", None, True), ("11", "a", None, 7, "w", "click", True),
+        ("12", None, None, 7, "w", "view", False), ("12", None, None, 9, "w", "view", False), (None, "b", "", 1, "w", "click", True),
+    ]
+    i = spark.createDataFrame(rows, "kinesisId string, remoteAddr string, uid string, time long, widgetId string, trigger string, c boolean")
+    flagged = F.when(F.col("kinesisId") != "6", F.struct(F.col("c").alias("clickthrough"))).alias("extras")
+    i.select("*", flagged).drop("c").write.parquet(str(tmp_path / "interactions.parquet"))
+    got = frame_rows(au.interaction_sessions(spark, str(tmp_path)))
+    ok, diff = same_multiset(got, duck_rows(str(tmp_path), au.INTERACTION_SESSIONS_SQL))
+    assert ok, diff
+    assert ("a", "u", 0, 3601, 5, 2, 2, 1) in got
+
+
+def test_interactions_meet_their_session_in_one_join(spark, sf001):
+    plan = au.interaction_sessions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert sum("Join [" in line for line in plan.splitlines()) == 1

@@ -42,6 +42,14 @@ def test_bursts_split_a_hot_user_at_pauses(spark):
     assert df.where(F.col("uid") == "hot").count() == 1000
 
 
+def test_bursts_carry_the_time_of_their_first_flagged_row(spark):
+    # Made-up rows for the test: two bursts over several buckets, one without a flagged row, and a user without id.
+    rows = [("a", 0, False), ("a", 900, None), ("a", 1800, True), ("a", 1900, True), ("a", 5000, False), (None, 3, True)]
+    df = spark.createDataFrame(rows, "uid string, time bigint, sold boolean")
+    got = {(r["uid"], r["time"]): (r["__burst"], r["__flagged"]) for r in with_bursts(df, user=["uid"], flag="sold").collect()}
+    assert got == {**{("a", t): (0, 1800) for t in (0, 900, 1800, 1900)}, ("a", 5000): (5000, None), (None, 3): (3, 3)}
+
+
 def test_jobs_stay_in_the_jvm(spark, sf001):
     from adpulse.plans import impressions, interactions, pageviews, posts, text
 
